@@ -437,3 +437,52 @@ def profile_staging(spark, root, log_samples: bool = True):
 def profile_marts(spark, root):
     c = _cat(spark, root)
     return quality.profile_marts({m: c.mart(m) for m in MART_NAMES})
+
+
+# Exports.
+def mart_search_documents(spark, root):
+    from cinemart.plans import exports
+
+    c = _cat(spark, root)
+    return exports.mart_documents({m: c.mart(m) for m in MART_NAMES})
+
+
+def _raw_dumps(c: Catalogue) -> dict[str, DataFrame]:
+    return {t: c.raw(t) for t in CATALOGUE_TABLES}
+
+
+def catalogue_dump_documents(spark, root, id_column: str | None = None, op: str = "index"):
+    from cinemart.plans import exports
+
+    return exports.dump_documents(_raw_dumps(_cat(spark, root)), id_column, op)
+
+
+def catalogue_dump_messages(spark, root, topic: str = "movies", key_column: str | None = None):
+    from cinemart.plans import exports
+
+    return exports.dump_messages(_raw_dumps(_cat(spark, root)), topic, key_column)
+
+
+def dump_load_dry_run(spark, root):
+    from cinemart.plans import exports
+
+    return exports.dry_run(_raw_dumps(_cat(spark, root)))
+
+
+def refresh_all_marts(spark, root, out_root: str | None = None):
+    """Load, rebuild and count everything into ``out_root`` (a fresh folder
+    under the shared checkpoint folder by default)."""
+    from cinemart.plans.refresh import refresh_all
+    from cinemart.session import new_work_dir
+
+    return refresh_all(spark, root, out_root or new_work_dir(spark, "refresh"))
+
+
+def mart_database_sync(spark, root, url: str, table: str = "mart_director_credits", batch_size: int = 1000,
+                       fetch_size: int = 2000):
+    """Copy the partnership mart into a relational table and read it back."""
+    from cinemart.sources import jdbc
+
+    m3 = _cat(spark, root).director_credits.drop("last_refreshed_at")
+    jdbc.write_table(m3, url, table, batch_size)
+    return jdbc.read_table(spark, url, table, fetch_size).select(*m3.columns)
