@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 NULL_MARKER = "\\N"
 
-# Leading or trailing Unicode white space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters Python's str.strip() removes: ASCII white space, the
+# information separators 0x1C-0x1F, NEL, NO-BREAK SPACE and the Unicode
+# space and line separators.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+               "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 # ASCII digits only.
 _DIGITS = r"^[0-9]+$"
 # Optional sign, digits with optional fraction (or a bare fraction), optional exponent.
@@ -31,7 +34,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_space(col: Column | str) -> Column:
     """Remove leading and trailing white space of any Unicode kind."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def dump_text(col: Column | str) -> Column:

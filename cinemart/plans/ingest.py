@@ -23,15 +23,22 @@ from cinemart.schemas import DIARY_HEADERS, STAGING, STAGING_KEYS
 from cinemart.sources.raw import require_columns
 
 
-def _finish(cleaned: DataFrame, table: str, existing: DataFrame | None) -> DataFrame:
-    keys = STAGING_KEYS[table]
-    cols = STAGING[table].fieldNames()
-    staged = first_in_file(cleaned, keys).select(*cols)
-    return insert_if_absent(existing, staged, keys)
+def _stage(raw: DataFrame, table: str, keys: dict[str, Column], cells: dict[str, Column],
+           existing: DataFrame | None, drop_null_keys: bool = False) -> DataFrame:
+    """Key, de-duplicate, then clean.
 
-
-def _raw(raw: DataFrame, table: str) -> DataFrame:
-    return require_columns(raw, ["line_no", *STAGING[table].fieldNames()], what=table)
+    Only the key is derived before the shuffle on it; the other cells are
+    cleaned afterwards, in parallel tasks, and only for the surviving row of
+    each key.
+    """
+    r = require_columns(raw, ["line_no", *STAGING[table].fieldNames()], what=table)
+    others = [c for c in STAGING[table].fieldNames() if c not in keys]
+    keyed = r.select("line_no", *[e.alias(k) for k, e in keys.items()], *others)
+    if drop_null_keys:
+        keyed = keyed.dropna(subset=list(keys))
+    first = first_in_file(keyed, list(keys))
+    staged = first.select(*[F.col(c) if c in keys else cells[c].alias(c) for c in STAGING[table].fieldNames()])
+    return insert_if_absent(existing, staged, list(keys))
 
 
 def _required_key(col: str, table: str, extra_check: Column | None = None, extra_message: str = "") -> Column:
@@ -39,7 +46,7 @@ def _required_key(col: str, table: str, extra_check: Column | None = None, extra
     checked = fail_when(key.isNull(), f"{table}: null {col}", key)
     if extra_check is not None:
         checked = fail_when(extra_check, f"{table}: {extra_message}", checked)
-    return checked.alias(col)
+    return checked
 
 
 def load_title_basics(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -50,105 +57,69 @@ def load_title_basics(raw: DataFrame, existing: DataFrame | None = None) -> Data
     load. The failure is tied to ``tconst`` so every plan that reads the
     table checks it.
     """
-    r = _raw(raw, "title_basics")
     is_adult, bad_flag = nonzero_flag("is_adult")
-    cleaned = r.select(
-        "line_no",
-        _required_key("tconst", "title_basics", bad_flag, "is_adult is not an integer"),
-        dump_text("title_type").alias("title_type"),
-        dump_text("primary_title").alias("primary_title"),
-        dump_text("original_title").alias("original_title"),
-        is_adult.alias("is_adult"),
-        dump_int("start_year", zero_is_null=True).alias("start_year"),
-        dump_int("end_year", zero_is_null=True).alias("end_year"),
-        dump_int("runtime_minutes", zero_is_null=True).alias("runtime_minutes"),
-        dump_text("genres").alias("genres"),
-    )
-    return _finish(cleaned, "title_basics", existing)
+    keys = {"tconst": _required_key("tconst", "title_basics", bad_flag, "is_adult is not an integer")}
+    cells = {
+        "title_type": dump_text("title_type"),
+        "primary_title": dump_text("primary_title"),
+        "original_title": dump_text("original_title"),
+        "is_adult": is_adult,
+        "start_year": dump_int("start_year", zero_is_null=True),
+        "end_year": dump_int("end_year", zero_is_null=True),
+        "runtime_minutes": dump_int("runtime_minutes", zero_is_null=True),
+        "genres": dump_text("genres"),
+    }
+    return _stage(raw, "title_basics", keys, cells, existing)
 
 
 def load_title_ratings(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Ratings outside 0-10 (or NaN) become null and the row stays; 0 votes stay 0."""
-    r = _raw(raw, "title_ratings")
-    cleaned = r.select(
-        "line_no",
-        _required_key("tconst", "title_ratings"),
-        dump_double("average_rating", 0.0, 10.0).alias("average_rating"),
-        dump_int("num_votes").alias("num_votes"),
-    )
-    return _finish(cleaned, "title_ratings", existing)
+    keys = {"tconst": _required_key("tconst", "title_ratings")}
+    cells = {"average_rating": dump_double("average_rating", 0.0, 10.0), "num_votes": dump_int("num_votes")}
+    return _stage(raw, "title_ratings", keys, cells, existing)
 
 
 def load_name_basics(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """People, one row per ``nconst``; names are not trimmed."""
-    r = _raw(raw, "name_basics")
-    cleaned = r.select(
-        "line_no",
-        _required_key("nconst", "name_basics"),
-        dump_text("primary_name").alias("primary_name"),
-        dump_int("birth_year").alias("birth_year"),
-        dump_int("death_year").alias("death_year"),
-        dump_text("primary_profession").alias("primary_profession"),
-        dump_text("known_for_titles").alias("known_for_titles"),
-    )
-    return _finish(cleaned, "name_basics", existing)
+    keys = {"nconst": _required_key("nconst", "name_basics")}
+    cells = {
+        "primary_name": dump_text("primary_name"),
+        "birth_year": dump_int("birth_year"),
+        "death_year": dump_int("death_year"),
+        "primary_profession": dump_text("primary_profession"),
+        "known_for_titles": dump_text("known_for_titles"),
+    }
+    return _stage(raw, "name_basics", keys, cells, existing)
 
 
 def load_title_crew(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Director and writer lists kept as text, exactly as given."""
-    r = _raw(raw, "title_crew")
-    cleaned = r.select(
-        "line_no",
-        _required_key("tconst", "title_crew"),
-        dump_text("directors").alias("directors"),
-        dump_text("writers").alias("writers"),
-    )
-    return _finish(cleaned, "title_crew", existing)
+    keys = {"tconst": _required_key("tconst", "title_crew")}
+    cells = {"directors": dump_text("directors"), "writers": dump_text("writers")}
+    return _stage(raw, "title_crew", keys, cells, existing)
 
 
 def load_title_principals(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Credits keyed by (tconst, ordering); rows with a null key part are dropped."""
-    r = _raw(raw, "title_principals")
-    cleaned = r.select(
-        "line_no",
-        dump_text("tconst").alias("tconst"),
-        dump_int("ordering").alias("ordering"),
-        dump_text("nconst").alias("nconst"),
-        dump_text("category").alias("category"),
-        dump_text("job").alias("job"),
-        dump_text("characters").alias("characters"),
-    ).dropna(subset=["tconst", "ordering"])
-    return _finish(cleaned, "title_principals", existing)
+    keys = {"tconst": dump_text("tconst"), "ordering": dump_int("ordering")}
+    cells = {c: dump_text(c) for c in ("nconst", "category", "job", "characters")}
+    return _stage(raw, "title_principals", keys, cells, existing, drop_null_keys=True)
 
 
 def load_title_episode(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Episode to parent links; a null or dangling parent is kept, season 0 stays 0."""
-    r = _raw(raw, "title_episode")
-    cleaned = r.select(
-        "line_no",
-        dump_text("tconst").alias("tconst"),
-        dump_text("parent_tconst").alias("parent_tconst"),
-        dump_int("season_number").alias("season_number"),
-        dump_int("episode_number").alias("episode_number"),
-    ).dropna(subset=["tconst"])
-    return _finish(cleaned, "title_episode", existing)
+    keys = {"tconst": dump_text("tconst")}
+    cells = {"parent_tconst": dump_text("parent_tconst"), "season_number": dump_int("season_number"),
+             "episode_number": dump_int("episode_number")}
+    return _stage(raw, "title_episode", keys, cells, existing, drop_null_keys=True)
 
 
 def load_title_akas(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Localised titles keyed by (title_id, ordering); ``is_original_title`` is 0/1 or null."""
-    r = _raw(raw, "title_akas")
-    cleaned = r.select(
-        "line_no",
-        dump_text("title_id").alias("title_id"),
-        dump_int("ordering").alias("ordering"),
-        dump_text("title").alias("title"),
-        dump_text("region").alias("region"),
-        dump_text("language").alias("language"),
-        dump_text("types").alias("types"),
-        dump_text("attributes").alias("attributes"),
-        strict_flag("is_original_title").alias("is_original_title"),
-    ).dropna(subset=["title_id", "ordering"])
-    return _finish(cleaned, "title_akas", existing)
+    keys = {"title_id": dump_text("title_id"), "ordering": dump_int("ordering")}
+    cells = {c: dump_text(c) for c in ("title", "region", "language", "types", "attributes")}
+    cells["is_original_title"] = strict_flag("is_original_title")
+    return _stage(raw, "title_akas", keys, cells, existing, drop_null_keys=True)
 
 
 CATALOGUE_LOADERS = {

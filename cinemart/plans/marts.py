@@ -119,12 +119,18 @@ def director_credits(basics: DataFrame, crew: DataFrame, principals: DataFrame,
     dops = (principals.filter(F.col("nconst").isNotNull() & is_dop())
             .select("tconst", F.col("nconst").alias("dop_nconst")).distinct())
     pairs = directors.join(dops, "tconst", "left")
-    agg = pairs.groupBy("director_nconst", "dop_nconst").agg(
-        F.count_distinct("tconst").cast("int").alias("movie_count"),
-        F.avg("average_rating").alias("avg_rating"),
-        F.coalesce(F.sum("num_votes"), F.lit(0)).cast("long").alias("total_votes"),
-        F.min("start_year").alias("first_movie_year"),
-        F.max("start_year").alias("last_movie_year"))
+    # Two levels: per pair and movie first (a director listed twice keeps
+    # both rows in the sums), then per pair, so counting distinct movies is a
+    # plain count and no aggregation carries a distinct set.
+    per_movie = pairs.groupBy("director_nconst", "dop_nconst", "tconst").agg(
+        F.sum("average_rating").alias("_rating_sum"), F.count("average_rating").alias("_rating_n"),
+        F.sum("num_votes").alias("_votes"), F.min("start_year").alias("_year"))
+    agg = per_movie.groupBy("director_nconst", "dop_nconst").agg(
+        F.count(F.lit(1)).cast("int").alias("movie_count"),
+        F.try_divide(F.sum("_rating_sum"), F.sum("_rating_n").cast("double")).alias("avg_rating"),
+        F.coalesce(F.sum("_votes"), F.lit(0)).cast("long").alias("total_votes"),
+        F.min("_year").alias("first_movie_year"),
+        F.max("_year").alias("last_movie_year"))
     agg = lookup(agg, names, "director_nconst", "nconst", {"primary_name": "director_name"})
     agg = lookup(agg, names, "dop_nconst", "nconst", {"primary_name": "dop_name"})
     return agg.select("director_nconst", "director_name", "dop_nconst", "dop_name", "movie_count", "avg_rating",
@@ -137,10 +143,13 @@ def episodes_with_series(episode: DataFrame, basics: DataFrame) -> DataFrame:
     Orphans and parents that are not a series are dropped; the episode's
     own title type is not checked.
     """
-    own = basics.select(F.col("tconst").alias("episode_tconst"), F.col("primary_title").alias("episode_title"),
-                        "start_year", "runtime_minutes", "genres")
-    parents = basics.filter(is_series()).select(F.col("tconst").alias("series_tconst"),
-                                                F.col("primary_title").alias("series_title"))
+    # Both sides read one projection of the titles, so the plan computes and
+    # shuffles it once and reuses it for the parent lookup.
+    b = basics.select("tconst", "title_type", "primary_title", "start_year", "runtime_minutes", "genres")
+    own = b.select(F.col("tconst").alias("episode_tconst"), F.col("primary_title").alias("episode_title"),
+                   "start_year", "runtime_minutes", "genres")
+    parents = b.filter(is_series()).select(F.col("tconst").alias("series_tconst"),
+                                           F.col("primary_title").alias("series_title"))
     e = episode.select(F.col("tconst").alias("episode_tconst"), F.col("parent_tconst").alias("series_tconst"),
                        "season_number", "episode_number")
     return e.join(own, "episode_tconst", "inner").join(parents, "series_tconst", "inner")
@@ -182,17 +191,24 @@ def series_people_rollup(episode_credits_mart: DataFrame, refreshed_at: dt.datet
     Measures are over the credit rows, so an episode with two rows for one
     person counts once in ``episode_count`` but its votes twice.
     """
-    g = episode_credits_mart.groupBy("series_tconst", "person_nconst", "credit_type").agg(
-        F.max("series_title").alias("series_title"),
-        F.max("person_name").alias("person_name"),
-        F.count_distinct("episode_tconst").cast("int").alias("episode_count"),
-        F.count_distinct("season_number").cast("int").alias("season_count"),
-        F.min("season_number").alias("first_season"),
-        F.max("season_number").alias("last_season"),
-        F.min("episode_number").alias("first_episode_number"),
-        F.max("episode_number").alias("last_episode_number"),
-        F.avg("average_rating").alias("avg_episode_rating"),
-        F.coalesce(F.sum("num_votes"), F.lit(0)).cast("long").alias("total_episode_votes"))
+    keys = ["series_tconst", "series_title", "person_nconst", "person_name", "credit_type"]
+    # Titles and names depend on the ids, so grouping on them changes no group
+    # and keeps every key a hash key. Per episode first, then per group: the
+    # distinct episode count becomes a plain count, and a hot group (a host
+    # on a long-running show) is pre-aggregated per episode in every task.
+    per_episode = episode_credits_mart.groupBy(*keys, "episode_tconst").agg(
+        F.min("season_number").alias("_season"), F.min("episode_number").alias("_ep_min"),
+        F.max("episode_number").alias("_ep_max"), F.sum("average_rating").alias("_rating_sum"),
+        F.count("average_rating").alias("_rating_n"), F.sum("num_votes").alias("_votes"))
+    g = per_episode.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("episode_count"),
+        F.count_distinct("_season").cast("int").alias("season_count"),
+        F.min("_season").alias("first_season"),
+        F.max("_season").alias("last_season"),
+        F.min("_ep_min").alias("first_episode_number"),
+        F.max("_ep_max").alias("last_episode_number"),
+        F.try_divide(F.sum("_rating_sum"), F.sum("_rating_n").cast("double")).alias("avg_episode_rating"),
+        F.coalesce(F.sum("_votes"), F.lit(0)).cast("long").alias("total_episode_votes"))
     return g.select("series_tconst", "series_title", "person_nconst", "person_name", "credit_type",
                     "episode_count", "season_count", "first_season", "last_season", "first_episode_number",
                     "last_episode_number", "avg_episode_rating", "total_episode_votes", _stamp(refreshed_at))
@@ -236,11 +252,10 @@ def series_akas(episode_enriched_mart: DataFrame, akas: DataFrame,
                                      "episode_number")
     a = akas.select("title_id", "region", "language", "title")
     j = e.join(a, e["episode_tconst"] == a["title_id"], "left")
-    g = j.groupBy("episode_tconst", "region", "language").agg(
-        F.first("series_tconst").alias("series_tconst"),
-        F.first("series_title").alias("series_title"),
-        F.first("season_number").alias("season_number"),
-        F.first("episode_number").alias("episode_number"),
+    # Series and episode details depend on the episode id; grouping on them
+    # changes no group and keeps the keys hashable.
+    g = j.groupBy("episode_tconst", "region", "language", "series_tconst", "series_title", "season_number",
+                  "episode_number").agg(
         F.count("title_id").cast("int").alias("aka_count"),
         sorted_distinct_join(F.collect_set("title"), " | ").alias("sample_titles"))
     return g.select("series_tconst", "series_title", "episode_tconst", "season_number", "episode_number",

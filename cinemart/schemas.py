@@ -113,3 +113,12 @@ MOVIE_CREDITS_COLUMNS = [
     "dop_nconsts", "dop_names", "editor_nconsts", "editor_names",
     "composer_nconsts", "composer_names", "average_rating", "num_votes", "last_refreshed_at",
 ]
+
+
+def raw_schema(table: str) -> T.StructType:
+    """The landed raw table behind a staging table: ``line_no`` and text cells."""
+    names = list(DIARY_HEADERS.values()) if table == "letterboxd_diary" else STAGING[table].fieldNames()
+    return T.StructType([T.StructField("line_no", L, True)] + [T.StructField(n, S, True) for n in names])
+
+
+RAW_SCHEMAS = {RAW_INPUT[t]: raw_schema(t) for t in RAW_INPUT}

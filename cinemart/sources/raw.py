@@ -13,12 +13,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemart.schemas import DIARY_HEADERS, DUMP_HEADERS
+from cinemart.schemas import DIARY_HEADERS, DUMP_HEADERS, RAW_SCHEMAS
 
 
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The landed raw table ``name`` under ``root`` (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """The landed raw table ``name`` under ``root`` (``<root>/<name>.parquet``).
+
+    Known tables are read with their declared schema, so no job is spent
+    inferring it from file footers.
+    """
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") -> DataFrame:
