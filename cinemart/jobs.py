@@ -19,6 +19,11 @@ def _cat(spark: SparkSession, root: str) -> Catalogue:
     return Catalogue(spark, root)
 
 
+def _shared(spark: SparkSession, root: str) -> Catalogue:
+    """For jobs that build several marts: staging tables are loaded once."""
+    return Catalogue(spark, root, materialize=True)
+
+
 # Loaders.
 def load_title_basics(spark: SparkSession, root: str) -> DataFrame:
     return _cat(spark, root).title_basics
@@ -101,7 +106,7 @@ def build_diary_movie_matches(spark: SparkSession, root: str) -> DataFrame:
 
 # Validation reports.
 def mart_freshness(spark: SparkSession, root: str) -> DataFrame:
-    c = _cat(spark, root)
+    c = _shared(spark, root)
     marts = {MART_NAMES[m]: c.mart(m) for m in (
         "titles_enriched", "movie_credits", "director_credits", "episode_credits", "series_people_rollup",
         "episode_enriched", "series_akas")}
@@ -401,12 +406,12 @@ def localization_breadth_approx(spark, root):
 
 
 def coverage_ratios(spark, root):
-    c = _cat(spark, root)
+    c = _shared(spark, root)
     return dashboards.coverage_ratios(c.director_credits, c.movie_credits, c.episode_enriched, c.series_akas)
 
 
 def saved_segments(spark, root):
-    c = _cat(spark, root)
+    c = _shared(spark, root)
     marts = {m: c.mart(m) for m in MART_NAMES}
     return dashboards.segment_sizes(marts)
 
@@ -422,7 +427,7 @@ def check_sources(spark, root):
 
 
 def check_row_counts(spark, root, min_rows: int = 1, overrides: dict[str, int] | None = None):
-    c = _cat(spark, root)
+    c = _shared(spark, root)
     tables = _staging(c, with_diary=False)
     for m in ("titles_enriched", "movie_credits", "director_credits", "episode_credits", "series_people_rollup",
               "episode_enriched", "series_akas"):
@@ -435,7 +440,7 @@ def profile_staging(spark, root, log_samples: bool = True):
 
 
 def profile_marts(spark, root):
-    c = _cat(spark, root)
+    c = _shared(spark, root)
     return quality.profile_marts({m: c.mart(m) for m in MART_NAMES})
 
 
@@ -443,7 +448,7 @@ def profile_marts(spark, root):
 def mart_search_documents(spark, root):
     from cinemart.plans import exports
 
-    c = _cat(spark, root)
+    c = _shared(spark, root)
     return exports.mart_documents({m: c.mart(m) for m in MART_NAMES})
 
 
