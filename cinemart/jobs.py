@@ -491,3 +491,29 @@ def mart_database_sync(spark, root, url: str, table: str = "mart_director_credit
     m3 = _cat(spark, root).director_credits.drop("last_refreshed_at")
     jdbc.write_table(m3, url, table, batch_size)
     return jdbc.read_table(spark, url, table, fetch_size).select(*m3.columns)
+
+
+# Audits.
+def catalogue_key_conflicts(spark, root):
+    from cinemart.plans import audits
+
+    return audits.all_key_conflicts(_raw_dumps(_cat(spark, root)))
+
+
+def title_basics_key_conflicts(spark, root):
+    from cinemart.plans import audits
+
+    return audits.key_conflicts(_cat(spark, root).raw("title_basics"), "title_basics")
+
+
+def episode_orphans(spark, root):
+    from cinemart.plans import audits
+
+    c = _cat(spark, root)
+    return audits.episode_orphans(c.title_episode, c.title_basics)
+
+
+def diary_late_logs(spark, root, min_days: int = 30):
+    from cinemart.plans import audits
+
+    return audits.late_logs(_cat(spark, root).letterboxd_diary, min_days)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from cinemart import jobs
-from cinemart.plans import dashboards, diary_reports, match_reports, search, validation
+from cinemart.plans import audits, dashboards, diary_reports, match_reports, search, validation
 from cinemart.plans.reference_sql import mart_select, with_chain
 from tests.conftest import data_dir
 
@@ -98,11 +98,14 @@ CASES = {
     "akas_by_language": (jobs.akas_by_language, dashboards.AKAS_BY_LANGUAGE_SQL),
     "localization_breadth": (jobs.localization_breadth, dashboards.LOCALIZATION_BREADTH_SQL),
     "coverage_ratios": (jobs.coverage_ratios, dashboards.COVERAGE_RATIOS_SQL),
+    "episode_orphans": (jobs.episode_orphans, audits.EPISODE_ORPHANS_SQL),
+    "diary_late_logs": (jobs.diary_late_logs, audits.DIARY_LATE_LOGS_SQL),
+    "title_basics_key_conflicts": (jobs.title_basics_key_conflicts, audits.TITLE_BASICS_KEY_CONFLICTS_SQL),
 }
 # Columns holding the build or load time, which the statements cannot know.
 CLOCK_COLUMNS = {"last_refreshed_at", "loaded_at"}
 # The odd tables carry nulls, repeats and repeated keys; the marts and loaders are checked there too.
-ODD_CASES = [n for n in CASES if n.startswith(("load_", "build_"))]
+ODD_CASES = [n for n in CASES if n.startswith(("load_", "build_"))] + ["episode_orphans", "title_basics_key_conflicts"]
 
 
 def _cell(v):
