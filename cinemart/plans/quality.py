@@ -59,8 +59,8 @@ def check_sources(spark: SparkSession, staging: dict[str, DataFrame | None],
     counts = row_counts(spark, {k: v for k, v in staging.items()})
     j = pairs.join(F.broadcast(counts.withColumnRenamed("table_name", "input")), "input", "left")
     status = (F.when(F.col("row_count").isNull() & F.col("required"), "missing")
-              .when(F.col("row_count").isNull(), "warn")
               .when((F.col("row_count") == 0) & F.col("required"), "empty")
+              .when(F.col("row_count").isNull() | (F.col("row_count") == 0), "warn")
               .otherwise("ok"))
     return j.select("mart", "input", "required", "row_count", status.alias("status"))
 

@@ -76,3 +76,29 @@ def target_name(stem: str, prefix: str = "movies") -> str:
     name = f"{prefix}-{stem}".lower() if prefix else stem.lower()
     name = re.sub(r"[^a-z0-9._-]+", "-", name).strip("-._")[:255]
     return name or "dataset"
+
+
+def list_files(spark: SparkSession, directory: str, pattern: str) -> list[str]:
+    """Paths under ``directory`` matching ``pattern``, sorted, via the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(f"{directory.rstrip('/')}/{pattern}")
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(glob) or []
+    return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
+
+
+def scan_directory(spark: SparkSession, directory: str, pattern: str = "*.tsv",
+                   prefix: str = "movies") -> dict[str, DataFrame]:
+    """Every matching dump, each read with its own header, keyed by its index name.
+
+    Fails when no file matches.
+    """
+    paths = list_files(spark, directory, pattern)
+    if not paths:
+        raise FileNotFoundError(f"no file matches {pattern} in {directory}")
+    out = {}
+    for path in paths:
+        stem = path.rsplit("/", 1)[-1]
+        stem = stem[: stem.rfind(".")] if "." in stem else stem
+        out[target_name(stem, prefix)] = read_tsv(spark, path)
+    return out
