@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemart.plans import ingest, marts
-from cinemart.schemas import RAW_INPUT
+from cinemart.schemas import MART_NAMES, RAW_INPUT, STAGING
 from cinemart.session import new_work_dir
 from cinemart.sources.raw import read_raw_table
 from cinemart.sources.tables import read_snapshot, write_snapshot
@@ -135,3 +135,31 @@ class Catalogue:
 
     def mart(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+class StoredCatalogue:
+    """Staging tables and marts as written by a refresh (``<folder>/<table>``).
+
+    Reports read the stored tables instead of rebuilding them, so a report
+    costs one scan of one mart.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _read(self, table: str) -> DataFrame:
+        return read_snapshot(self.spark, f"{self.folder}/{table}")
+
+    def staging(self, table: str) -> DataFrame:
+        return self._read(table)
+
+    def mart(self, name: str) -> DataFrame:
+        return self._read(MART_NAMES[name])
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in MART_NAMES:
+            return self.mart(name)
+        if name in STAGING:
+            return self.staging(name)
+        raise AttributeError(name)

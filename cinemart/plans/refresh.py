@@ -26,6 +26,20 @@ BUILD_ORDER = ["titles_enriched", "movie_credits", "director_credits", "episode_
                "episode_enriched", "series_akas", "diary_rollup", "movie_matches"]
 MART_AFTER = {"series_people_rollup": "episode_credits", "series_akas": "episode_enriched"}
 
+# Stored layout: folders to partition by and columns to sort files by, so
+# reports that filter on a type or look up an id read few files and row groups.
+LAYOUT = {
+    "titles_enriched": (["title_type"], ["tconst"]),
+    "movie_credits": (None, ["tconst"]),
+    "director_credits": (None, ["director_nconst"]),
+    "episode_credits": (None, ["series_tconst", "episode_tconst"]),
+    "series_people_rollup": (None, ["series_tconst"]),
+    "episode_enriched": (None, ["series_tconst", "episode_tconst"]),
+    "series_akas": (None, ["series_tconst", "episode_tconst"]),
+    "diary_rollup": (None, ["metric_type", "metric_key"]),
+    "movie_matches": (None, ["diary_id"]),
+}
+
 
 def _build(name: str, t: dict[str, DataFrame], m: dict[str, DataFrame], at: dt.datetime) -> DataFrame:
     r = t.get("title_ratings")
@@ -80,7 +94,8 @@ def refresh_all(spark: SparkSession, raw_root: str, out_root: str, min_rows: int
             log.warning("skipping %s: %s was not built", mart, MART_AFTER[mart])
             continue
         path = f"{out_root}/{MART_NAMES[mart]}"
-        write_snapshot(_build(mart, stored, built, at), path)
+        partition_by, sort_by = LAYOUT[mart]
+        write_snapshot(_build(mart, stored, built, at), path, partition_by, sort_by)
         built[mart] = read_snapshot(spark, path)
         counts[MART_NAMES[mart]] = built[mart].count()
     rows = [(name, int(n)) for name, n in counts.items()]

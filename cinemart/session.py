@@ -12,8 +12,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
-# splits skewed shuffle partitions at run time; UTC keeps dates stable.
+# splits skewed shuffle partitions at run time; UTC keeps dates stable. Joins
+# are never broadcast on the planner's size estimates, only once adaptive
+# execution has measured a finished side below 4 MB.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "4MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

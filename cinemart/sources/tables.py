@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` as a whole."""
-    df.write.mode("overwrite").parquet(path)
+def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   sort_by: list[str] | None = None) -> None:
+    """Replace the table at ``path`` as a whole.
+
+    ``partition_by`` splits the table into folders for partition pruning;
+    ``sort_by`` orders rows within each file so lookups by those columns skip
+    row groups by their min/max statistics.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -119,3 +119,18 @@ def test_hot_keys_are_split_when_marts_read_stored_tables(spark, tmp_path):
             else:
                 spark.conf.set(k, v)
     assert plan.count("SortMergeJoin(skew=true)") >= 2
+
+
+def test_refresh_writes_every_table_and_reports_read_it_back(spark, tmp_path):
+    from cinemart.catalogue import StoredCatalogue
+    from cinemart.plans import validation
+    from cinemart.plans.refresh import refresh_all
+
+    out = {r["table_name"]: r for r in refresh_all(spark, data_dir("sf0.001"), str(tmp_path)).collect()}
+    assert len(out) == 17 and all(r["status"] == "ok" for r in out.values())
+    stored = StoredCatalogue(spark, str(tmp_path))
+    assert stored.titles_enriched.count() == out["mart_titles_enriched"]["row_count"]
+    live = Catalogue(spark, data_dir("sf0.001"))
+    got = validation.top_movies(stored.titles_enriched).collect()
+    want = validation.top_movies(live.titles_enriched).collect()
+    assert got == want
