@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemart.functions.numeric import pct, round_half_up
+from cinemart.operators.aggregates import groups_without
 from cinemart.operators.ordering import random_k, require_positive, require_year, top_k
 from cinemart.plans.marts import diary_tags
 
@@ -157,11 +158,9 @@ def never_rewatched(diary: DataFrame, year: int | None = None, film_year: int |
     """Name-and-year groups with no rewatch; filters apply before grouping."""
     limit = require_positive(limit)
     d = diary_scope(diary, year, film_year).filter(F.trim(F.col("film_name")) != "")
-    g = d.groupBy("film_name", "film_year").agg(
-        F.count(F.lit(1)).cast("int").alias("diary_entries"), round_half_up(F.avg("rating"), 2).alias("avg_rating"),
-        F.min("activity_date").alias("first_watch_date"), F.max("activity_date").alias("last_watch_date"),
-        F.count_if(F.col("rewatch")).alias("_rewatches"))
-    g = g.filter(F.col("_rewatches") == 0).drop("_rewatches")
+    g = groups_without(d, ["film_name", "film_year"], F.col("rewatch"), {
+        "diary_entries": F.count(F.lit(1)).cast("int"), "avg_rating": round_half_up(F.avg("rating"), 2),
+        "first_watch_date": F.min("activity_date"), "last_watch_date": F.max("activity_date")})
     return top_k(g, [F.col("last_watch_date").desc_nulls_last(), F.desc("diary_entries"), F.asc("film_name"),
                      F.asc("film_year")], limit)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinemart.functions.classify import is_movie
 from cinemart.functions.lists import has_all_tokens, list_has_member, split_list
+from cinemart.operators.aggregates import term_counts
 from cinemart.operators.ordering import random_k, top_k
 
 # Role name -> the name list of the movie credits mart it searches.
@@ -107,9 +108,7 @@ def eligible_distribution(m1: DataFrame, min_votes: int = 10000, era: str | None
                           buckets: Sequence[str] = DEFAULT_BUCKETS, size: int = 20) -> DataFrame:
     """Movies passing the recommendation filters (all buckets) per bucket,
     flagged by whether recommendations draw from it, with totals."""
-    g = _eligible(m1, min_votes, era, start_year, genre).groupBy("rating_bucket").agg(
-        F.count(F.lit(1)).alias("movie_count"))
-    g = top_k(g, [F.desc("movie_count"), F.asc("rating_bucket")], size)
+    g = term_counts(_eligible(m1, min_votes, era, start_year, genre), "rating_bucket", size, "movie_count")
     everything = Window.partitionBy()
     selected = F.col("rating_bucket").isin(list(buckets))
     return g.select(

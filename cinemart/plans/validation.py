@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemart.functions.numeric import pct, round_half_up
+from cinemart.operators.aggregates import rows_of_top_group
 from cinemart.operators.ordering import top_k
 
 CATALOGUE_MARTS = [
@@ -220,13 +221,9 @@ def top_film_entries(diary: DataFrame) -> DataFrame:
     """Every entry of the most-logged film, newest first.
 
     The top film is one row (an ordered limit of 1), so the semi-join
-    against it is a broadcast of a single row.
+    against it is a broadcast of a single row; the year matches null to null.
     """
-    counts = diary.groupBy("film_name", "film_year").agg(F.count(F.lit(1)).alias("_n"))
-    top = top_k(counts, [F.desc("_n"), F.col("film_name").asc_nulls_last(), F.col("film_year").asc_nulls_last()],
-                1).select(F.col("film_name").alias("_name"), F.col("film_year").alias("_year"))
-    cond = (diary["film_name"] == top["_name"]) & diary["film_year"].eqNullSafe(top["_year"])
-    rows = diary.join(F.broadcast(top), cond, "left_semi")
+    rows = rows_of_top_group(diary, ["film_name", "film_year"], null_safe=["film_year"])
     return rows.select(
         "diary_id", F.coalesce("watched_date", "entry_date").alias("activity_date"), "entry_date", "watched_date",
         "film_name", "film_year", "rating", "rewatch", "tags", "letterboxd_uri"
