@@ -13,6 +13,7 @@ from cinemart.catalogue import Catalogue
 from cinemart.plans import dashboards, diary_reports, match_reports, quality, search, validation
 from cinemart.plans.quality import require_rows
 from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES
+from cinemart.session import ensure_checkpoint_dir
 
 
 def _cat(spark: SparkSession, root: str) -> Catalogue:
@@ -304,8 +305,13 @@ def film_year_matches(spark, root, film_year: int = 1999):
 def filmography(spark, root, role: str = "actor", name: str | None = None):
     """Movies of one person in one role; without a name, the most credited name in that role."""
     m2 = _cat(spark, root).movie_credits
-    who = name if name is not None else search.most_credited_name(m2, role)
-    return search.filmography(m2, role, who)
+    if name is not None:
+        return search.filmography(m2, role, name)
+    # The mart feeds both the name count and the listing: build it once and
+    # cut the lineage in the shared checkpoint folder.
+    ensure_checkpoint_dir(spark)
+    m2 = m2.checkpoint(eager=True)
+    return search.filmography(m2, role, search.most_credited_name(m2, role))
 
 
 def recommend_movies(spark, root, count: int = 10, seed: int | str | None = None, min_votes: int = 10000,
