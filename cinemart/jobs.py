@@ -523,3 +523,10 @@ def diary_late_logs(spark, root, min_days: int = 30):
     from cinemart.plans import audits
 
     return audits.late_logs(_cat(spark, root).letterboxd_diary, min_days)
+
+
+def series_season_gaps(spark, root):
+    from cinemart.plans import audits
+
+    c = _cat(spark, root)
+    return audits.season_gaps(c.title_episode, c.title_basics)

@@ -4,11 +4,13 @@
   the loader keeps the first line, so the later variants never reach a mart.
 * Episode orphans: episodes the series marts leave out, by reason.
 * Late diary logs: entries logged long after the watch date, per month of logging.
+* Season gaps: series whose season numbers skip values or whose episodes carry
+  no season, for catalogue cleanup.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemart.functions.classify import is_series
@@ -79,6 +81,48 @@ def late_logs(diary: DataFrame, min_days: int = 30) -> DataFrame:
                     "max_delay_days")
 
 
+def season_gaps(episode: DataFrame, basics: DataFrame) -> DataFrame:
+    """Series of the series marts whose seasons skip numbers or whose episodes lack a season.
+
+    Seasons are expected to run from 1 to the highest season seen; season 0
+    (specials) and missing season numbers are not part of that run. Per
+    series: episodes, episodes without a season, seasons present, the highest
+    season, how many of the seasons 1..highest have no episode and the first
+    of them.
+
+    The same episodes as the series marts are kept (own title and a series
+    parent both exist), but episodes are counted per (parent, season) before
+    the parent lookup: the partial aggregation runs map-side, so a series
+    holding a third of all episodes reaches the join as one row per season
+    and task, and the join, the gap search (a running maximum per series) and
+    the final aggregation share one partitioning on the series id.
+    """
+    own = basics.select(F.col("tconst").alias("_own"))
+    e = episode.join(own, episode["tconst"] == own["_own"], "left_semi")
+    counted = e.groupBy(F.col("parent_tconst").alias("series_tconst"), "season_number").agg(
+        F.count(F.lit(1)).alias("_episodes"))
+    parents = basics.filter(is_series()).select(F.col("tconst").alias("series_tconst"),
+                                                F.col("primary_title").alias("series_title"))
+    per_season = counted.join(parents, "series_tconst", "inner")
+    season = F.when(F.col("season_number") >= 1, F.col("season_number"))
+    before = Window.partitionBy("series_tconst").orderBy(F.col("season_number").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    prev = F.coalesce(F.max(season).over(before), F.lit(0))
+    seasons = per_season.select("series_tconst", "series_title", "season_number", "_episodes",
+                                season.alias("_season"),
+                                F.when(season > prev + 1, prev + 1).alias("_gap_start"))
+    g = seasons.groupBy("series_tconst", "series_title").agg(
+        F.sum("_episodes").alias("episodes"),
+        F.coalesce(F.sum(F.when(F.col("season_number").isNull(), F.col("_episodes"))), F.lit(0)).cast("long")
+        .alias("episodes_without_season"),
+        F.count("_season").alias("seasons_present"), F.max("_season").alias("max_season"),
+        F.min("_gap_start").alias("first_missing_season"))
+    missing = F.coalesce(F.col("max_season"), F.lit(0)) - F.col("seasons_present")
+    return g.select("series_tconst", "series_title", "episodes", "episodes_without_season", "seasons_present",
+                    "max_season", missing.alias("missing_seasons"), "first_missing_season").filter(
+        (F.col("missing_seasons") > 0) | (F.col("episodes_without_season") > 0))
+
+
 # Reference SQL (DuckDB) over the raw tables and staging CTEs.
 EPISODE_ORPHANS_SQL = """
 SELECT CASE WHEN o.tconst IS NULL THEN 'episode_not_in_titles' WHEN e.parent_tconst IS NULL THEN 'parent_null'
@@ -105,3 +149,30 @@ SELECT 'title_basics' AS table_name, tconst AS key, count(*) AS lines,
 FROM (SELECT line_no, NULLIF(tconst, '\N') AS tconst, title_type, primary_title, original_title, is_adult,
              start_year, end_year, runtime_minutes, genres FROM title_basics)
 WHERE tconst IS NOT NULL GROUP BY tconst HAVING variants > 1"""
+SERIES_SEASON_GAPS_SQL = """
+SELECT * FROM (
+WITH es AS (
+    SELECT e.parent_tconst AS series_tconst, p.primary_title AS series_title, e.season_number
+    FROM stg_title_episode e JOIN stg_title_basics o ON o.tconst = e.tconst
+    JOIN stg_title_basics p ON p.tconst = e.parent_tconst WHERE p.title_type IN ('tvSeries', 'tvMiniSeries')),
+per_series AS (
+    SELECT series_tconst, series_title, count(*) AS episodes,
+           count(*) FILTER (WHERE season_number IS NULL) AS episodes_without_season,
+           count(DISTINCT season_number) FILTER (WHERE season_number >= 1) AS seasons_present,
+           max(season_number) FILTER (WHERE season_number >= 1) AS max_season
+    FROM es GROUP BY series_tconst, series_title),
+present AS (SELECT DISTINCT series_tconst, season_number FROM es WHERE season_number >= 1),
+candidates AS (
+    SELECT series_tconst, 1 AS season_number FROM per_series
+    UNION SELECT series_tconst, season_number + 1 FROM present),
+first_missing AS (
+    SELECT c.series_tconst, min(c.season_number) AS first_missing_season
+    FROM candidates c JOIN per_series s ON s.series_tconst = c.series_tconst
+    WHERE c.season_number <= s.max_season
+      AND NOT EXISTS (SELECT 1 FROM present p WHERE p.series_tconst = c.series_tconst
+                                                AND p.season_number = c.season_number)
+    GROUP BY c.series_tconst)
+SELECT s.series_tconst, s.series_title, s.episodes, s.episodes_without_season, s.seasons_present, s.max_season,
+       coalesce(s.max_season, 0) - s.seasons_present AS missing_seasons, f.first_missing_season
+FROM per_series s LEFT JOIN first_missing f ON f.series_tconst = s.series_tconst
+WHERE coalesce(s.max_season, 0) - s.seasons_present > 0 OR s.episodes_without_season > 0)"""
