@@ -142,7 +142,8 @@ def movie_entries(diary: DataFrame, film_name: str | DataFrame, film_year: int |
     else:
         d = diary_scope(diary, film_year=film_year)
         wanted = film_name.select(F.lower(F.trim(F.col("film_name"))).alias("_name"))
-        d = d.join(F.broadcast(wanted), F.lower(F.trim(d["film_name"])) == wanted["_name"], "left_semi")
+        # Unknown size: adaptive execution broadcasts the names once measured small.
+        d = d.join(wanted, F.lower(F.trim(d["film_name"])) == wanted["_name"], "left_semi")
     return d.orderBy(*newest_first()).select(*ENTRY_COLUMNS)
 
 

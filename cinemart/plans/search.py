@@ -46,7 +46,9 @@ def filmography(m2: DataFrame, role: str, name: str | DataFrame) -> DataFrame:
     else:
         wanted = name.select(F.lower(F.trim(F.col("name"))).alias("_part")).filter(~F.col("_part").contains(","))
         parts = m2.select("tconst", F.explode(F.array_distinct(_list_parts(col))).alias("_part"))
-        hits = parts.join(F.broadcast(wanted), "_part", "left_semi").select("tconst").distinct()
+        # The names may come from any DataFrame, so the join is left to
+        # adaptive execution, which broadcasts it once measured small.
+        hits = parts.join(wanted, "_part", "left_semi").select("tconst").distinct()
         rows = m2.join(hits, "tconst", "left_semi")
     return rows.select(
         "tconst", F.col("primary_title").alias("title"), F.col("start_year").alias("year"),
