@@ -343,6 +343,10 @@ def releases_over_time(spark, root):
     return dashboards.releases_over_time(_cat(spark, root).titles_enriched)
 
 
+def genre_ratings(spark, root):
+    return dashboards.genre_ratings(_cat(spark, root).titles_enriched)
+
+
 def popularity_vs_rating(spark, root):
     return dashboards.popularity_vs_rating(_cat(spark, root).titles_enriched)
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinemart.functions.lists import split_list
+from cinemart.functions.numeric import round_half_up
 from cinemart.operators.ordering import top_k
 
 
@@ -151,6 +153,26 @@ def coverage_ratios(m3: DataFrame, m2: DataFrame, m6: DataFrame, m7: DataFrame)
                                                 F.when(F.col("denominator") != 0, F.col("denominator"))))
 
 
+def genre_ratings(m1: DataFrame) -> DataFrame:
+    """Per genre token of the movies: movies, rated movies, mean rating, votes
+    and movies rated excellent.
+
+    A movie counts once under each distinct trimmed token of its genre list;
+    movies with no token form the null genre, so every movie is counted. The
+    explode emits at most a few rows per movie and the aggregation combines
+    them map-side, so a genre holding a third of all movies ships one partial
+    row per task.
+    """
+    tokens = F.array_distinct(F.filter(split_list("genres"), lambda p: p != ""))
+    rows = _movies(m1).select(F.explode_outer(F.when(F.size(tokens) > 0, tokens)).alias("genre"),
+                              "average_rating", "num_votes", "rating_bucket")
+    return rows.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("movie_count"), F.count("average_rating").alias("rated_count"),
+        round_half_up(F.avg("average_rating"), 2).alias("avg_rating"),
+        F.coalesce(F.sum("num_votes"), F.lit(0)).cast("long").alias("total_votes"),
+        F.count_if(F.col("rating_bucket") == "excellent").alias("excellent_count"))
+
+
 def _pred(expr: str) -> Column:
     return F.expr(expr)
 
@@ -280,3 +302,14 @@ COVERAGE_RATIOS_SQL = " UNION ALL ".join(
         ("movies_with_director", "mart_movie_credits", "directors_nconsts IS NOT NULL"),
         ("episodes_rated_8_plus", "mart_episode_enriched", "average_rating >= 8"),
         ("aka_rows_3_plus", "mart_series_akas", "aka_count >= 3")))
+GENRE_RATINGS_SQL = """
+SELECT genre, count(*) AS movie_count, count(average_rating) AS rated_count,
+       CAST(round(CAST(avg(average_rating) AS DECIMAL(38,12)), 2) AS DOUBLE) AS avg_rating,
+       CAST(coalesce(sum(num_votes), 0) AS BIGINT) AS total_votes,
+       count(*) FILTER (WHERE rating_bucket = 'excellent') AS excellent_count
+FROM (SELECT average_rating, num_votes, rating_bucket,
+             unnest(CASE WHEN len(tokens) > 0 THEN tokens ELSE [NULL] END) AS genre
+      FROM (SELECT *, list_distinct(list_filter(list_transform(string_split(coalesce(genres, ''), ','),
+                                                               lambda x: trim(x)), lambda x: x <> '')) AS tokens
+            FROM mart_titles_enriched WHERE title_type = 'movie'))
+GROUP BY genre"""

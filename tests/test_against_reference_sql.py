@@ -98,6 +98,7 @@ CASES = {
     "akas_by_language": (jobs.akas_by_language, dashboards.AKAS_BY_LANGUAGE_SQL),
     "localization_breadth": (jobs.localization_breadth, dashboards.LOCALIZATION_BREADTH_SQL),
     "coverage_ratios": (jobs.coverage_ratios, dashboards.COVERAGE_RATIOS_SQL),
+    "genre_ratings": (jobs.genre_ratings, dashboards.GENRE_RATINGS_SQL),
     "episode_orphans": (jobs.episode_orphans, audits.EPISODE_ORPHANS_SQL),
     "diary_late_logs": (jobs.diary_late_logs, audits.DIARY_LATE_LOGS_SQL),
     "series_season_gaps": (jobs.series_season_gaps, audits.SERIES_SEASON_GAPS_SQL),
@@ -107,7 +108,7 @@ CASES = {
 CLOCK_COLUMNS = {"last_refreshed_at", "loaded_at"}
 # The odd tables carry nulls, repeats and repeated keys; the marts and loaders are checked there too.
 ODD_CASES = [n for n in CASES if n.startswith(("load_", "build_"))] + ["episode_orphans", "title_basics_key_conflicts",
-                                                                          "series_season_gaps"]
+                                                                          "series_season_gaps", "genre_ratings"]
 
 
 def _cell(v):

@@ -125,3 +125,27 @@ def test_bulk_writer_retries_then_reports(spark):
     assert [(d["_id"], d["error_reason"]) for d in dead] == [("3", "mapper_parsing_exception: bad")]
     with pytest.raises(RuntimeError):
         documents.fail_on_errors(documents.index_summary(status))
+
+
+def test_genre_ratings_tokens_and_movies_without_genre(spark):
+    from cinemart.plans import dashboards, marts
+
+    def title(tconst, title_type, genres):
+        return (tconst, title_type, tconst, tconst, False, 2001, None, 90, genres)
+
+    basics = spark.createDataFrame([
+        title("m1", "movie", "Drama,Drama"), title("m2", "movie", " Comedy , Drama,"),
+        title("m3", "movie", None), title("m4", "movie", ""), title("m5", "movie", "Comedy"),
+        title("s1", "tvSeries", "Drama"),
+    ], STAGING["title_basics"])
+    ratings = spark.createDataFrame([("m1", 8.5, 100), ("m2", 6.0, 50), ("m3", 9.0, 10), ("s1", 9.9, 1000)],
+                                    STAGING["title_ratings"])
+    out = rows(dashboards.genre_ratings(marts.titles_enriched(basics, ratings)), order=["genre"])
+    assert out == [
+        {"genre": "Comedy", "movie_count": 2, "rated_count": 1, "avg_rating": 6.0, "total_votes": 50,
+         "excellent_count": 0},
+        {"genre": "Drama", "movie_count": 2, "rated_count": 2, "avg_rating": 7.25, "total_votes": 150,
+         "excellent_count": 1},
+        {"genre": None, "movie_count": 2, "rated_count": 1, "avg_rating": 9.0, "total_votes": 10,
+         "excellent_count": 1},
+    ]
