@@ -534,3 +534,10 @@ def series_season_gaps(spark, root):
 
     c = _cat(spark, root)
     return audits.season_gaps(c.title_episode, c.title_basics)
+
+
+def dangling_ids(spark, root):
+    from cinemart.plans import audits
+
+    c = _cat(spark, root)
+    return audits.dangling_ids({t: c.staging(t) for t in CATALOGUE_TABLES})

@@ -6,6 +6,9 @@
 * Late diary logs: entries logged long after the watch date, per month of logging.
 * Season gaps: series whose season numbers skip values or whose episodes carry
   no season, for catalogue cleanup.
+* Dangling ids: ids in one staging table that name no row of the table they
+  point to (ratings of unknown titles, credits of unknown people); the marts
+  drop such rows in inner joins or leave their names empty.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cinemart.functions.classify import is_series
 from cinemart.functions.cleaning import dump_int, dump_text
+from cinemart.functions.lists import split_list
 from cinemart.schemas import STAGING, STAGING_KEYS
 
 # How each dump's key is read, as the loaders read it.
@@ -123,6 +127,49 @@ def season_gaps(episode: DataFrame, basics: DataFrame) -> DataFrame:
         (F.col("missing_seasons") > 0) | (F.col("episodes_without_season") > 0))
 
 
+# Id references between staging tables: (table, column, target table, target
+# key, whether the column holds a comma list of ids).
+ID_REFERENCES = [
+    ("title_ratings", "tconst", "title_basics", "tconst", False),
+    ("title_crew", "tconst", "title_basics", "tconst", False),
+    ("title_crew", "directors", "name_basics", "nconst", True),
+    ("title_crew", "writers", "name_basics", "nconst", True),
+    ("title_principals", "tconst", "title_basics", "tconst", False),
+    ("title_principals", "nconst", "name_basics", "nconst", False),
+    ("title_episode", "tconst", "title_basics", "tconst", False),
+    ("title_episode", "parent_tconst", "title_basics", "tconst", False),
+    ("title_akas", "title_id", "title_basics", "tconst", False),
+    ("name_basics", "known_for_titles", "title_basics", "tconst", True),
+]
+
+
+def dangling_ids(staging: dict[str, DataFrame]) -> DataFrame:
+    """Per id reference: ids checked, those naming no target row, and how many
+    distinct ids dangle. List columns are split on commas and trimmed; empty
+    and null ids are not checked.
+
+    Rows are counted per id before the lookup (a map-side partial count), so
+    an id carried by a third of all rows reaches the join as one row per task
+    and the join sees each id once.
+    """
+    out = None
+    for table, column, target, key, is_list in ID_REFERENCES:
+        src = staging[table]
+        ids = src.select((F.explode(split_list(column)) if is_list else F.col(column)).alias("_id"))
+        per_id = ids.filter(F.col("_id").isNotNull() & (F.col("_id") != "")).groupBy("_id").agg(
+            F.count(F.lit(1)).alias("_rows"))
+        found = staging[target].select(F.col(key).alias("_id"), F.lit(True).alias("_found"))
+        missing = F.col("_found").isNull()
+        part = per_id.join(found, "_id", "left").agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("checked_rows"),
+            F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).cast("long").alias("dangling_rows"),
+            F.count_if(missing).alias("dangling_ids"))
+        part = part.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                           F.lit(target).alias("target_table"), "checked_rows", "dangling_rows", "dangling_ids")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # Reference SQL (DuckDB) over the raw tables and staging CTEs.
 EPISODE_ORPHANS_SQL = """
 SELECT CASE WHEN o.tconst IS NULL THEN 'episode_not_in_titles' WHEN e.parent_tconst IS NULL THEN 'parent_null'
@@ -176,3 +223,15 @@ SELECT s.series_tconst, s.series_title, s.episodes, s.episodes_without_season, s
        coalesce(s.max_season, 0) - s.seasons_present AS missing_seasons, f.first_missing_season
 FROM per_series s LEFT JOIN first_missing f ON f.series_tconst = s.series_tconst
 WHERE coalesce(s.max_season, 0) - s.seasons_present > 0 OR s.episodes_without_season > 0)"""
+
+
+def _dangling_sql(table: str, column: str, target: str, key: str, is_list: bool) -> str:
+    ids = f"trim(unnest(string_split({column}, ',')))" if is_list else column
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target_table, "
+            f"count(*) AS checked_rows, count(*) FILTER (WHERE t.{key} IS NULL) AS dangling_rows, "
+            f"count(DISTINCT s.id) FILTER (WHERE t.{key} IS NULL) AS dangling_ids "
+            f"FROM (SELECT {ids} AS id FROM stg_{table}) s LEFT JOIN stg_{target} t ON t.{key} = s.id "
+            f"WHERE s.id IS NOT NULL AND s.id <> ''")
+
+
+DANGLING_IDS_SQL = "\nUNION ALL\n".join(_dangling_sql(*ref) for ref in ID_REFERENCES)

@@ -102,13 +102,15 @@ CASES = {
     "episode_orphans": (jobs.episode_orphans, audits.EPISODE_ORPHANS_SQL),
     "diary_late_logs": (jobs.diary_late_logs, audits.DIARY_LATE_LOGS_SQL),
     "series_season_gaps": (jobs.series_season_gaps, audits.SERIES_SEASON_GAPS_SQL),
+    "dangling_ids": (jobs.dangling_ids, audits.DANGLING_IDS_SQL),
     "title_basics_key_conflicts": (jobs.title_basics_key_conflicts, audits.TITLE_BASICS_KEY_CONFLICTS_SQL),
 }
 # Columns holding the build or load time, which the statements cannot know.
 CLOCK_COLUMNS = {"last_refreshed_at", "loaded_at"}
 # The odd tables carry nulls, repeats and repeated keys; the marts and loaders are checked there too.
 ODD_CASES = [n for n in CASES if n.startswith(("load_", "build_"))] + ["episode_orphans", "title_basics_key_conflicts",
-                                                                          "series_season_gaps", "genre_ratings"]
+                                                                          "series_season_gaps", "genre_ratings",
+                                                                          "dangling_ids"]
 
 
 def _cell(v):

@@ -37,3 +37,36 @@ def test_season_gaps_by_hand(spark):
         {"series_tconst": "s4", "series_title": "Unnumbered", "episodes": 2, "episodes_without_season": 2,
          "seasons_present": 0, "max_season": None, "missing_seasons": 0, "first_missing_season": None},
     ]
+
+
+def test_dangling_ids_by_hand(spark):
+    empty = {t: spark.createDataFrame([], STAGING[t]) for t in
+             ("title_basics", "title_ratings", "name_basics", "title_crew", "title_principals", "title_episode",
+              "title_akas")}
+    staging = dict(empty)
+    staging["title_basics"] = spark.createDataFrame([_title("t1", "movie", "One"), _title("t2", "movie", "Two")],
+                                                    STAGING["title_basics"])
+    staging["name_basics"] = spark.createDataFrame([
+        ("n1", "Ada", None, None, None, "t1, t9,,t9"), ("n2", "Bo", None, None, None, None)],
+        STAGING["name_basics"])
+    staging["title_ratings"] = spark.createDataFrame([("t1", 7.0, 10), ("t8", 6.0, 5)], STAGING["title_ratings"])
+    staging["title_crew"] = spark.createDataFrame([("t1", "n1, n7", ""), ("t7", None, "n7,n7")],
+                                                  STAGING["title_crew"])
+    staging["title_principals"] = spark.createDataFrame([
+        ("t1", 1, "n1", "actor", None, None), ("t1", 2, "n5", "actress", None, None),
+        ("t6", 1, "n5", "actor", None, None), ("t6", 2, None, "actor", None, None)], STAGING["title_principals"])
+    out = {(r["table_name"], r["column_name"]): (r["target_table"], r["checked_rows"], r["dangling_rows"],
+                                                 r["dangling_ids"])
+           for r in rows(audits.dangling_ids(staging))}
+    assert out == {
+        ("title_ratings", "tconst"): ("title_basics", 2, 1, 1),
+        ("title_crew", "tconst"): ("title_basics", 2, 1, 1),
+        ("title_crew", "directors"): ("name_basics", 2, 1, 1),
+        ("title_crew", "writers"): ("name_basics", 2, 2, 1),
+        ("title_principals", "tconst"): ("title_basics", 4, 2, 1),
+        ("title_principals", "nconst"): ("name_basics", 3, 2, 1),
+        ("title_episode", "tconst"): ("title_basics", 0, 0, 0),
+        ("title_episode", "parent_tconst"): ("title_basics", 0, 0, 0),
+        ("title_akas", "title_id"): ("title_basics", 0, 0, 0),
+        ("name_basics", "known_for_titles"): ("title_basics", 3, 2, 1),
+    }
