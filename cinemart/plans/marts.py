@@ -143,8 +143,9 @@ def episodes_with_series(episode: DataFrame, basics: DataFrame) -> DataFrame:
     Orphans and parents that are not a series are dropped; the episode's
     own title type is not checked.
     """
-    # Both sides read one projection of the titles, so the plan computes and
-    # shuffles it once and reuses it for the parent lookup.
+    # Two lookups on different keys (the episode's own id, then its parent).
+    # Built from raw dumps each reads the de-duplicated titles; in a refresh
+    # both read the stored staging table.
     b = basics.select("tconst", "title_type", "primary_title", "start_year", "runtime_minutes", "genres")
     own = b.select(F.col("tconst").alias("episode_tconst"), F.col("primary_title").alias("episode_title"),
                    "start_year", "runtime_minutes", "genres")
