@@ -246,19 +246,22 @@ def series_akas(episode_enriched_mart: DataFrame, akas: DataFrame,
     """Per episode, region and language: how many localised titles, and all of them.
 
     An episode with none keeps one row with null region and language and a
-    count of 0. The aggregation groups on the join key, so it needs no
-    shuffle of its own.
+    count of 0.
+
+    Localised titles are aggregated per (title, region, language) before the
+    join, with a map-side partial aggregation: a title holding a third of all
+    localised titles reaches the join as one row per region and language,
+    so the join never sees a hot key.
     """
     e = episode_enriched_mart.select("series_tconst", "series_title", "episode_tconst", "season_number",
                                      "episode_number")
-    a = akas.select("title_id", "region", "language", "title")
-    j = e.join(a, e["episode_tconst"] == a["title_id"], "left")
-    # Series and episode details depend on the episode id; grouping on them
-    # changes no group and keeps the keys hashable.
-    g = j.groupBy("episode_tconst", "region", "language", "series_tconst", "series_title", "season_number",
-                  "episode_number").agg(
-        F.count("title_id").cast("int").alias("aka_count"),
-        sorted_distinct_join(F.collect_set("title"), " | ").alias("sample_titles"))
+    per_locale = akas.groupBy("title_id", "region", "language").agg(
+        F.count(F.lit(1)).alias("_n"), F.collect_set("title").alias("_titles"))
+    j = e.join(per_locale, e["episode_tconst"] == per_locale["title_id"], "left")
+    g = j.select("series_tconst", "series_title", "episode_tconst", "season_number", "episode_number",
+                 "region", "language", F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("aka_count"),
+                 sorted_distinct_join(F.coalesce(F.col("_titles"), F.array().cast("array<string>")), " | ")
+                 .alias("sample_titles"))
     return g.select("series_tconst", "series_title", "episode_tconst", "season_number", "episode_number",
                     "region", "language", "aka_count", "sample_titles", _stamp(refreshed_at))
 
