@@ -28,16 +28,20 @@ _KEY_READERS = {"ordering": dump_int}
 def key_conflicts(raw: DataFrame, table: str) -> DataFrame:
     """Keys with more than one distinct row of cells, the first line kept.
 
-    One aggregation keyed on the dump key; rows are compared through a hash
-    of all their cells, so no group ever holds its rows' text.
+    Rows are compared through a hash of all their cells, so no group ever
+    holds its rows' text. Two aggregations: per (key, content) first, which
+    spreads a key repeated on a third of all lines over many tasks, then per
+    key, combined map-side, so the variant count needs no distinct set.
     """
     keys = STAGING_KEYS[table]
     cells = [c for c in STAGING[table].fieldNames() if c not in keys]
     key_exprs = [(_KEY_READERS.get(k, dump_text))(k).alias(k) for k in keys]
     content = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in cells])
     rows = raw.select("line_no", *key_exprs, content.alias("_content")).dropna(subset=keys)
-    g = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("_content").alias("variants"),
-                                F.min("line_no").alias("kept_line"))
+    per_variant = rows.groupBy(*keys, "_content").agg(F.count(F.lit(1)).alias("_lines"),
+                                                      F.min("line_no").alias("_first_line"))
+    g = per_variant.groupBy(*keys).agg(F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("variants"),
+                                       F.min("_first_line").alias("kept_line"))
     g = g.filter(F.col("variants") > 1)
     key = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
     return g.select(F.lit(table).alias("table_name"), key.alias("key"), "lines", "variants", "kept_line",
