@@ -219,15 +219,18 @@ def episode_enriched(basics: DataFrame, episode: DataFrame, akas: DataFrame, rat
                      refreshed_at: dt.datetime | None = None) -> DataFrame:
     """Each series episode with its details, rating and localisation summary.
 
-    Localised titles are cut to the episodes and aggregated per title before
-    the join, so the join adds one row per episode.
+    Localised titles are aggregated per title before the join, so the join
+    adds one row per episode. The aggregation runs in two steps, per (title,
+    region, language) and then per title, each combined map-side: a title
+    holding a third of all localised titles is spread over many tasks first
+    and reaches the per-title step as a few rows per task.
     """
     eps = episodes_with_series(episode, basics)
-    aka_summary = (akas.join(eps.select(F.col("episode_tconst").alias("title_id")), "title_id", "left_semi")
-                   .groupBy("title_id").agg(
-                       F.count(F.lit(1)).alias("_n"),
-                       F.collect_set("region").alias("_regions"),
-                       F.collect_set("language").alias("_languages")))
+    per_locale = akas.groupBy("title_id", "region", "language").agg(F.count(F.lit(1)).alias("_locale_n"))
+    aka_summary = per_locale.groupBy("title_id").agg(
+        F.sum("_locale_n").alias("_n"),
+        F.collect_set("region").alias("_regions"),
+        F.collect_set("language").alias("_languages"))
     j = with_optional_ratings(eps, ratings, key="episode_tconst")
     j = j.join(aka_summary, j["episode_tconst"] == aka_summary["title_id"], "left")
     return j.select(
