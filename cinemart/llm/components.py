@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemart.session import ensure_checkpoint_dir
+from cinemart.session import new_work_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     leave every node linked to its smallest alone. Neighbours are only ever reduced to their
     minimum, so a node with very many of them is never gathered in one place.
     """
-    ensure_checkpoint_dir(links.sparkSession)
+    spark, work, written = links.sparkSession, new_work_dir(links.sparkSession, "components"), count()
+
+    def stored(frame: DataFrame) -> DataFrame:
+        """Cut the plan: read back from a table, which unlike a checkpoint carries over no
+        conditions on its columns, as these would pile up from turn to turn."""
+        path = f"{work}/{next(written)}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
 
     def pointed(frame: DataFrame) -> DataFrame:
         """Links from the larger to the smaller node, each once."""
@@ -25,17 +34,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     def state(frame: DataFrame) -> tuple:
         return tuple(frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 30))).first())
 
-    links = pointed(links).checkpoint()
+    links = stored(pointed(links))
     before, now = None, state(links)
     while now != before:
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("_low")).select("a", F.least("a", "_low").alias("_low"))
         # The stored minima leave both sides of the join plain shuffles that can be split.
-        larger = both.join(smallest.checkpoint(), "a").where("b > a").select(F.col("b").alias("a"), F.col("_low").alias("b"))
-        large = pointed(larger).checkpoint()
-        lowest = large.groupBy("a").agg(F.min("b").alias("_low")).checkpoint()
+        larger = both.join(stored(smallest), "a").where("b > a").select(F.col("b").alias("a"), F.col("_low").alias("b"))
+        large = stored(pointed(larger))
+        lowest = stored(large.groupBy("a").agg(F.min("b").alias("_low")))
         smaller = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("_low").alias("b"))
-        links = pointed(smaller.union(lowest.select("a", "_low"))).checkpoint()
+        links = stored(pointed(smaller.union(lowest.select("a", "_low"))))
         before, now = now, state(links)
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(links.select("b", "b").distinct())
