@@ -132,7 +132,11 @@ def director_credits(basics: DataFrame, crew: DataFrame, principals: DataFrame,
         F.min("_year").alias("first_movie_year"),
         F.max("_year").alias("last_movie_year"))
     agg = lookup(agg, names, "director_nconst", "nconst", {"primary_name": "director_name"})
-    agg = lookup(agg, names, "dop_nconst", "nconst", {"primary_name": "dop_name"})
+    # Movies without a cinematographer are many: a key per director that names
+    # nobody keeps them from meeting in one task.
+    no_one = F.concat(F.lit("none for "), F.coalesce("director_nconst", F.lit("")))
+    agg = agg.withColumn("_dop_key", F.coalesce("dop_nconst", no_one))
+    agg = lookup(agg, names, "_dop_key", "nconst", {"primary_name": "dop_name"})
     return agg.select("director_nconst", "director_name", "dop_nconst", "dop_name", "movie_count", "avg_rating",
                       "total_votes", "first_movie_year", "last_movie_year", _stamp(refreshed_at))
 

@@ -26,10 +26,11 @@ BUILD_ORDER = ["titles_enriched", "movie_credits", "director_credits", "episode_
                "episode_enriched", "series_akas", "diary_rollup", "movie_matches"]
 MART_AFTER = {"series_people_rollup": "episode_credits", "series_akas": "episode_enriched"}
 
-# Stored layout: folders to partition by and columns to sort files by, so
+# Stored layout: folders to partition by (which would turn '' into null and move
+# the column to the end, so none has any) and columns to sort files by, so
 # reports that filter on a type or look up an id read few files and row groups.
 LAYOUT = {
-    "titles_enriched": (["title_type"], ["tconst"]),
+    "titles_enriched": (None, ["title_type", "tconst"]),
     "movie_credits": (None, ["tconst"]),
     "director_credits": (None, ["director_nconst"]),
     "episode_credits": (None, ["series_tconst", "episode_tconst"]),

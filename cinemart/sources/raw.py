@@ -19,13 +19,11 @@ from cinemart.schemas import DIARY_HEADERS, DUMP_HEADERS, RAW_SCHEMAS
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The landed raw table ``name`` under ``root`` (``<root>/<name>.parquet``).
 
-    Known tables are read with their declared schema, so no job is spent
-    inferring it from file footers.
+    Fails when the stored file lacks a column of a known table; reading it with
+    a declared schema instead would fill the column with nulls.
     """
-    reader = spark.read
-    if name in RAW_SCHEMAS:
-        reader = reader.schema(RAW_SCHEMAS[name])
-    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return require_columns(df, RAW_SCHEMAS[name].names, what=name) if name in RAW_SCHEMAS else df
 
 
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") -> DataFrame:
@@ -91,7 +89,8 @@ def scan_directory(spark: SparkSession, directory: str, pattern: str = "*.tsv",
                    prefix: str = "movies") -> dict[str, DataFrame]:
     """Every matching dump, each read with its own header, keyed by its index name.
 
-    Fails when no file matches.
+    Files whose names lead to the same index are read as one table. Fails when no
+    file matches.
     """
     paths = list_files(spark, directory, pattern)
     if not paths:
@@ -100,5 +99,9 @@ def scan_directory(spark: SparkSession, directory: str, pattern: str = "*.tsv",
     for path in paths:
         stem = path.rsplit("/", 1)[-1]
         stem = stem[: stem.rfind(".")] if "." in stem else stem
-        out[target_name(stem, prefix)] = read_tsv(spark, path)
+        name, df = target_name(stem, prefix), read_tsv(spark, path)
+        if name in out:
+            both = out[name].drop("line_no").unionByName(df.drop("line_no"), allowMissingColumns=True)
+            df = _with_line_numbers(both)
+        out[name] = df
     return out

@@ -2,8 +2,10 @@
 
 import pytest
 
-from cinemart.plans import ingest
-from cinemart.sources.raw import read_diary_csv, read_tsv, scan_directory, target_name
+from cinemart.functions.cells import typed_json_object
+from cinemart.plans import ingest, refresh
+from cinemart.schemas import RAW_SCHEMAS
+from cinemart.sources.raw import read_diary_csv, read_raw_table, read_tsv, scan_directory, target_name
 from tests.conftest import rows
 
 
@@ -47,3 +49,33 @@ def test_scan_directory_names_and_missing(spark, tmp_path):
         scan_directory(spark, str(tmp_path), pattern="*.csv")
     assert target_name("..Odd__Name..", "") == "odd__name"
     assert target_name("", "") == "dataset"
+
+
+def test_scan_directory_joins_files_of_one_index(spark, tmp_path):
+    (tmp_path / "Title Ratings.tsv").write_text("tconst\tnumVotes\ntt1\t10\n")
+    (tmp_path / "title-ratings.tsv").write_text("tconst\tnumVotes\ntt2\t20\n")
+    found = scan_directory(spark, str(tmp_path))["movies-title-ratings"].collect()
+    assert sorted(r["tconst"] for r in found) == ["tt1", "tt2"] and len({r["line_no"] for r in found}) == 2
+
+
+def test_landed_table_without_a_column_fails(spark, tmp_path):
+    names = [n for n in RAW_SCHEMAS["film_diary"].names if n != "tags"]
+    row = spark.sql("SELECT " + ", ".join(f"{1 if n == 'line_no' else repr('x')} AS {n}" for n in names))
+    row.write.parquet(str(tmp_path / "film_diary.parquet"))
+    with pytest.raises(ValueError, match="tags"):
+        read_raw_table(spark, str(tmp_path), "film_diary")
+
+
+def test_json_cells_span_lines_and_huge_decimals_stay_text(spark):
+    huge = "9" * 400 + ".5"
+    df = spark.createDataFrame([("[1,\n2]", huge)], "a string, b string").select(typed_json_object(["a", "b"]).alias("j"))
+    assert df.first()["j"] == '{"a":[1,2],"b":"' + huge + '"}'
+
+
+def test_stored_titles_mart_reads_back_as_written(spark, tmp_path):
+    rows_in = [("tt2", ""), ("tt1", "movie"), ("tt3", None)]
+    df = spark.createDataFrame(rows_in, "tconst string, title_type string")
+    folders, order = refresh.LAYOUT["titles_enriched"]
+    refresh.write_snapshot(df, str(tmp_path / "t"), folders, order)
+    back = refresh.read_snapshot(spark, str(tmp_path / "t"))
+    assert back.columns == df.columns and sorted(map(tuple, back.collect())) == sorted(rows_in)
