@@ -73,11 +73,11 @@ def count_models(docs: DataFrame, in_target: Column) -> tuple[BigramModel, Bigra
 
     read = docs.select("text", F.coalesce(in_target, F.lit(False)).alias("_target"))
     summed = read.mapInPandas(count, "bin long, every long, target long").groupBy("bin")
-    rows = summed.agg(F.sum("every").alias("every"), F.sum("target").alias("target")).toPandas()
+    rows = summed.agg(F.sum("every").alias("every"), F.sum("target").alias("target")).toArrow()
     models = []
     for name in ("target", "every"):
         counts = np.zeros(_WORDS + _PAIRS, np.float32)
-        counts[rows["bin"].to_numpy("int64")] = rows[name].to_numpy("float32")
+        counts[rows["bin"].to_numpy()] = rows[name].to_numpy()
         models.append(BigramModel(counts[:_WORDS], counts[_WORDS:]))
     return models[0], models[1]
 
