@@ -86,9 +86,9 @@ def _likely_pairs(registers: np.ndarray, sizes: np.ndarray, parts: np.ndarray, l
     """
     alike = estimates(registers)
     small = np.minimum(sizes[:, None], sizes)
-    # small sets spread the estimate more, as few hashes fill many registers
-    alike[alike < least - 1.5 / np.sqrt(small + 16)] = 0
-    alike[(parts[:, None] == parts) | (small < 0.849 * np.maximum(sizes[:, None], sizes))] = 0
+    # four standard errors: of the registers, and of the few hashes that fill them in small sets
+    alike[alike < least - 4 * np.sqrt(least * (1 - least) * (1 / BUCKETS + 1 / small))] = 0
+    alike[(parts[:, None] == parts) | (small < (least - 0.001) * np.maximum(sizes[:, None], sizes))] = 0
     chosen = []
     for _ in range(forests):
         if not alike.any():
@@ -136,12 +136,13 @@ def _pairs_of_groups(least: float, forests: int):
             yield from emit(waiting)
 
     def emit(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        out = []
+        found, open_bands = set(), []
         for _, g in rows.groupby("group", sort=False):
             pairs, left = of_group(g)
-            out += [(a, b, None) for a, b in pairs]
+            found.update(pairs)
             if left:
-                out.append((None, None, g["band"].iloc[0]))
+                open_bands.append((None, None, g["band"].iloc[0]))
+        out = [(a, b, None) for a, b in found] + open_bands
         frame = pd.DataFrame(out, columns=["a", "b", "band"], dtype="object")
         yield frame.astype("Int64")
 
@@ -202,7 +203,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
-def duplicate_groups(docs: DataFrame, percent: int = 85, forests: int = 3) -> DataFrame:
+def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id, kept``.
 
     Two documents are linked if their shingle sets share at least ``percent`` percent of
@@ -224,7 +225,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 85, forests: int = 3) -> Da
 
     members = _shared_bands(sketches)
     links = components = None
-    turn = 0
+    turn, forests = 0, 1
     while True:
         placed = members.join(sketches, "doc_id")
         if components is None:
@@ -237,7 +238,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 85, forests: int = 3) -> Da
             .repartition("group")
             .sortWithinPartitions("group", "registers")
             .select("group", "band", "doc_id", "n_shingles", "registers", "part")
-            .mapInPandas(_pairs_of_groups(percent / 100 - 0.09, forests), "a long, b long, band long")
+            .mapInPandas(_pairs_of_groups(percent / 100, forests), "a long, b long, band long")
             .checkpoint()
         )
         pairs = found.where("a IS NOT NULL").select("a", "b").distinct()
