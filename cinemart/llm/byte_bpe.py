@@ -15,12 +15,12 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
-import numpy as np
 import pandas as pd
 import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 #: How texts are split before merging: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -85,8 +85,8 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
 class ByteBpe:
     """Encoder and decoder for one vocabulary."""
 
-    #: Words and pieces remembered per worker; they are forgotten together when there are more.
-    REMEMBERED = 500_000
+    #: Pieces and words remembered per worker; either kind is forgotten as a whole when there are more.
+    PIECES, WORDS = 400_000, 250_000
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
@@ -101,6 +101,7 @@ class ByteBpe:
             if token[:k] in ranks and token[k:] in ranks
         }
         self.single = [ranks[bytes([b])] for b in range(256)]
+        self.first = [ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)]
         self.words: dict[str, tuple[int, ...]] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
 
@@ -108,34 +109,39 @@ class ByteBpe:
         """Ids of a piece: always merge the leftmost adjacent pair of the lowest rank.
 
         A part is known by its first byte's position. ``after`` and ``before`` link the
-        parts that are left; the heap holds rank and position in one number, and an entry
-        is out of date if the parts now at its position no longer merge to its rank.
+        parts that are left, and ``rank`` is what each would merge to with the next. The heap
+        holds ranks and positions as single numbers; an entry whose rank is no longer that of
+        its position is out of date.
         """
-        pair = self.pairs.get
-        single = self.single
+        pair, first, single = self.pairs.get, self.first, self.single
         part = [single[b] for b in piece]
         n = len(part)
+        rank = [first[a << 8 | b] for a, b in zip(piece, piece[1:])]
+        heap = [r << 32 | i for i, r in enumerate(rank) if r >= 0]
+        rank.append(-1)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = []
-        for i in range(n - 1):
-            if (rank := pair(part[i] << 32 | part[i + 1])) is not None:
-                heap.append(rank << 32 | i)
         heapify(heap)
         while heap:
             entry = heappop(heap)
-            i, rank = entry & 0xFFFFFFFF, entry >> 32
-            j = after[i]
-            if part[i] < 0 or j >= n or pair(part[i] << 32 | part[j]) != rank:
+            i = entry & 0xFFFFFFFF
+            merged = rank[i]
+            if merged != entry >> 32:
                 continue
-            part[i], part[j] = rank, -1
+            j = after[i]
+            part[i], part[j], rank[j] = merged, -1, -1
             after[i] = k = after[j]
+            new = -1
             if k < n:
                 before[k] = i
-                if (new := pair(rank << 32 | part[k])) is not None:
+                new = pair(merged << 32 | part[k], -1)
+                if new >= 0:
                     heappush(heap, new << 32 | i)
+            rank[i] = new
             h = before[i]
-            if h >= 0 and (new := pair(part[h] << 32 | rank)) is not None:
-                heappush(heap, new << 32 | h)
+            if h >= 0:
+                rank[h] = new = pair(part[h] << 32 | merged, -1)
+                if new >= 0:
+                    heappush(heap, new << 32 | h)
         return tuple([p for p in part if p >= 0])
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
@@ -165,8 +171,10 @@ class ByteBpe:
         for word in set(words).difference(known):
             known[word] = self.encode_word(word) if len(word) < 1000 else tuple(self._encode_long(word))
         ids = list(chain.from_iterable(map(known.__getitem__, words)))
-        if len(known) > self.REMEMBERED or len(self.pieces) > self.REMEMBERED:
-            self.words, self.pieces = {}, {}
+        if len(known) > self.WORDS:
+            known.clear()
+        if len(self.pieces) > self.PIECES:
+            self.pieces.clear()
         return ids
 
     def _encode_long(self, word: str) -> list[int]:
@@ -181,32 +189,25 @@ def _codec(lines: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(parse_ranks(lines), pattern)
 
 
-def with_token_ids(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, ids: str = "ids") -> DataFrame:
-    """Add the token ids of each text as an array.
+def with_token_ids(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
+    """Add the token ids of each text as the array ``ids``.
 
     ``ranks`` is the content of the rank file. No special tokens are added, and their
-    strings inside a text are ordinary text. Null and empty texts have no tokens. A column
-    named like the ids is replaced; other columns, repeated rows and empty tables pass through.
+    strings inside a text are ordinary text. With ``decoded`` the ids are also turned back,
+    into the bytes ``decoded``. Null and empty texts have no tokens and no bytes. Columns of
+    the same names are replaced; other columns, repeated rows and empty tables pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    result = StructType().add("ids", ArrayType(IntegerType())).add("decoded", BinaryType())
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(result)
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(shared.value, pattern)
         for batch in texts:
-            yield pd.Series([np.array(codec.encode(t or ""), np.int32) for t in batch], dtype=object)
-
-    return docs.withColumn(ids, encode("text"))
-
-
-def with_decoded_bytes(docs: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add the bytes that the ids stand for; null ids give no bytes."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    @F.pandas_udf("binary")
-    def decode(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value, SPLIT_PATTERN)
-        for batch in rows:
-            yield pd.Series([codec.decode([] if r is None else r.tolist()) for r in batch], dtype=object)
+            ids = [codec.encode(text or "") for text in batch]
+            back = [codec.decode(row) for row in ids] if decoded else [None] * len(ids)
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
 
-    return docs.withColumn(decoded, decode(ids))
+    plain = docs.drop("ids", *["decoded"] * decoded)
+    coded = plain.withColumn("_coded", encode("text"))
+    return coded.select(*(F.col(c) for c in plain.columns), "_coded.ids", *["_coded.decoded"] * decoded)

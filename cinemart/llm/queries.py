@@ -47,9 +47,8 @@ def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None
 def token_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Each document encoded to byte-level BPE ids and decoded again, as checksums."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
-    encoded = byte_bpe.with_token_ids(_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    decoded = byte_bpe.with_decoded_bytes(encoded, ranks)
-    return decoded.select(
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return byte_bpe.with_token_ids(docs, ranks, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
