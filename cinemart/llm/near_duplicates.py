@@ -6,8 +6,9 @@ few bits after them. Runs of registers are the bands that bring documents togeth
 sketches estimate how alike they are, and only likely pairs are compared in full.
 
 Equal sets are one representative from the start, so thousands of copies cost no pairs.
-Where many documents share a band, the likeliest pairs are compared first, few per
-document; further turns compare what is left between groups that are still apart.
+A pair is taken up in the first band that it shares. The first turn looks at a few bands
+and compares the likeliest pairs, few per document; further turns compare what is left, in
+all bands, between groups that are still apart.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SHINGLE = 5
 BUCKETS = 256
 BAND = 7  # registers in a band
 BANDS = BUCKETS // BAND
+FIRST_BANDS = 9  # looked at in the first turn, which links most copies
 _MANTISSA = 10
 #: Chance that different smallest hashes leave equal registers, about 0.16 / 2**mantissa bits.
 _COLLISION = 0.17 / (1 << _MANTISSA)
@@ -78,27 +80,48 @@ def estimates(registers: np.ndarray) -> np.ndarray:
     return (equal / BUCKETS - _COLLISION) / (1 - _COLLISION)
 
 
-def _likely_pairs(registers: np.ndarray, sizes: np.ndarray, parts: np.ndarray, least: float, forests: int) -> tuple[list, int]:
+def _met_before(registers: np.ndarray, whole: np.ndarray, band: int) -> np.ndarray | None:
+    """Which pairs share one of the bands before ``band`` that are compared as a whole; None if all do.
+
+    ``whole`` has a bit for each band of a document that is compared in one go.
+    """
+    multipliers = _LENDERS[0, :BAND].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
+    keys = (mix(registers[:, : band * BAND].reshape(len(registers), band, BAND).astype(np.uint64) + np.uint64(1)) * multipliers).sum(2)
+    in_parts = (whole[:, None] >> np.arange(band)) & 1 == 0
+    keys[in_parts] = np.arange(np.count_nonzero(in_parts), dtype=np.uint64)  # equal to no other
+    if (keys == keys[0]).all(0).any():
+        return None
+    met = np.zeros((len(keys), len(keys)), bool)
+    for column in keys.T:
+        met |= column[:, None] == column
+    return met
+
+
+def _likely_pairs(
+    registers: np.ndarray, sizes: np.ndarray, parts: np.ndarray, met: np.ndarray, least: float, forests: int
+) -> tuple[list, int]:
     """Pairs that link what could be linked, likeliest first, and how many others are left.
 
     Each turn takes a spanning forest of greatest likeness and removes its pairs, so every
-    way to part the documents is bridged by up to ``forests`` pairs.
+    way to part the documents is bridged by up to ``forests`` pairs. Pairs that ``met`` in
+    another band are left to it; a single forest counts on the likely ones being linked there.
     """
     alike = estimates(registers)
     small = np.minimum(sizes[:, None], sizes)
     # four standard errors: of the registers, and of the few hashes that fill them in small sets
     alike[alike < least - 4 * np.sqrt(least * (1 - least) * (1 / BUCKETS + 1 / small))] = 0
     alike[(parts[:, None] == parts) | (small < (least - 0.001) * np.maximum(sizes[:, None], sizes))] = 0
+    alike[met & (alike > 0)] = 2 if forests == 1 else 0
     chosen = []
     for _ in range(forests):
-        if not alike.any():
+        if not ((alike > 0) & (alike < 2)).any():
             return chosen, 0
         best, near = np.zeros(len(alike)), np.zeros(len(alike), np.int64)
         outside = np.ones(len(alike), bool)
         taken = []
         for _ in range(len(alike)):
             i = int(np.where(outside, best, -1.0).argmax())
-            if best[i] > 0:
+            if 0 < best[i] < 2:
                 taken.append((int(near[i]), i))
             outside[i] = False
             closer = outside & (alike[i] > best)
@@ -106,7 +129,7 @@ def _likely_pairs(registers: np.ndarray, sizes: np.ndarray, parts: np.ndarray, l
         for i, j in taken:
             alike[i, j] = alike[j, i] = 0
         chosen += taken
-    return chosen, int(np.count_nonzero(alike) // 2)
+    return chosen, int(np.count_nonzero((alike > 0) & (alike < 2)) // 2)
 
 
 def _pairs_of_groups(least: float, forests: int):
@@ -114,13 +137,18 @@ def _pairs_of_groups(least: float, forests: int):
 
     def of_group(g: pd.DataFrame) -> tuple[list, int]:
         pairs, left = [], 0
+        # A band dealt in parts leaves to the others every pair that meets in any of them.
+        before = int(g["at"].iloc[0]) if g["n"].iloc[0] <= GROUP else BANDS
         for at in range(0, max(len(g) - GROUP // 2, 1), GROUP // 2):
             rows = g.iloc[at : at + GROUP]
             if len(rows) < 2:
                 continue
             registers = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(len(rows), BUCKETS)
+            met = _met_before(registers, rows["whole"].to_numpy(), before)
+            if met is None:
+                continue
             ids = rows["doc_id"].to_numpy()
-            found, rest = _likely_pairs(registers, rows["n_shingles"].to_numpy(), rows["part"].to_numpy(), least, forests)
+            found, rest = _likely_pairs(registers, rows["n_shingles"].to_numpy(), rows["part"].to_numpy(), met, least, forests)
             pairs += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for i, j in found]
             left += rest
         return pairs, left
@@ -169,12 +197,21 @@ def _full_set(texts: pd.Series) -> pd.Series:
 
 
 def _shared_bands(sketches: DataFrame) -> DataFrame:
-    """``band, n, doc_id`` for every band that at least two documents share."""
+    """``at, band, n, doc_id`` for every band that ``n`` > 1 documents share; ``at`` is its position."""
     size = 2 * BAND  # bytes
     keys = F.array(*(F.xxhash64(F.substring("registers", size * j + 1, size), F.lit(j)) for j in range(BANDS)))
-    bands = sketches.select("doc_id", F.explode(keys).alias("band"))
+    bands = sketches.select("doc_id", F.posexplode(keys).alias("at", "band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return bands.join(shared.checkpoint(), "band").select("band", "n", "doc_id").checkpoint()
+    return bands.join(shared.checkpoint(), "band").select("at", "band", "n", "doc_id").checkpoint()
+
+
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the bands that still bring different components together, with their ``part``."""
+    parts = components.select(F.col("node").alias("doc_id"), "component")
+    placed = members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    placed = placed.drop("component").checkpoint()
+    several = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return placed.join(several.select("band").checkpoint(), "band", "left_semi")
 
 
 def _grouped(members: DataFrame, turn: int) -> DataFrame:
@@ -224,32 +261,35 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     sketches = usable.join(one_each, ["doc_id", "set_id"], "left_semi").dropDuplicates(["doc_id"]).drop("set_id").checkpoint()
 
     members = _shared_bands(sketches)
-    links = components = None
+    in_one_go = F.when(F.col("n") <= GROUP, F.expr("shiftleft(1L, at)")).otherwise(0)
+    sharing = members.groupBy("doc_id").agg(F.bit_or(in_one_go).alias("whole"))
+    sketches = sketches.join(sharing, "doc_id").checkpoint()
+
+    placed = members.where(F.col("at") < FIRST_BANDS).withColumn("part", F.col("doc_id"))
+    links = None
     turn, forests = 0, 1
     while True:
-        placed = members.join(sketches, "doc_id")
-        if components is None:
-            placed = placed.withColumn("part", F.col("doc_id"))
-        else:
-            parts = components.select(F.col("node").alias("doc_id"), "component")
-            placed = placed.join(parts, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component")
         found = (
-            _grouped(placed, turn)
+            _grouped(placed.join(sketches, "doc_id"), turn)
             .repartition("group")
             .sortWithinPartitions("group", "registers")
-            .select("group", "band", "doc_id", "n_shingles", "registers", "part")
+            .select("group", "band", "at", "n", "doc_id", "n_shingles", "registers", "whole", "part")
             .mapInPandas(_pairs_of_groups(percent / 100, forests), "a long, b long, band long")
             .checkpoint()
         )
         pairs = found.where("a IS NOT NULL").select("a", "b").distinct()
         new = _confirmed(texts, pairs, percent).checkpoint()
+        if turn and new.isEmpty():
+            break
         links = new if links is None else links.union(new)
+        components = connected_components(links).checkpoint()
         # Bands with pairs left are looked at again, once the new links have joined most of them.
         open_bands = found.where("band IS NOT NULL").select("band").distinct()
-        components = connected_components(links).checkpoint()
-        if turn and new.isEmpty() or open_bands.isEmpty():
+        again = members.join(open_bands.checkpoint(), "band", "left_semi")
+        members = again if turn else again.unionByName(members.where(F.col("at") >= FIRST_BANDS)).checkpoint()
+        placed = _apart(members, components).checkpoint()
+        if placed.isEmpty():
             break
-        members = members.join(open_bands, "band", "left_semi")
         turn, forests = turn + 1, forests * 3
 
     joined = firsts.join(components, F.col("first_id") == F.col("node"), "left")
