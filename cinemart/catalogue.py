@@ -17,7 +17,7 @@ from cinemart.plans import ingest, marts
 from cinemart.schemas import MART_NAMES, RAW_INPUT, STAGING
 from cinemart.session import new_work_dir
 from cinemart.sources.raw import read_raw_table
-from cinemart.sources.tables import read_snapshot, write_snapshot
+from cinemart.sources.tables import read_snapshot, table_exists, write_snapshot
 
 
 class Catalogue:
@@ -42,6 +42,10 @@ class Catalogue:
     def raw(self, table: str) -> DataFrame:
         return read_raw_table(self.spark, self.root, RAW_INPUT.get(table, table))
 
+    def has(self, table: str) -> bool:
+        """Whether the input of a staging table has landed."""
+        return table_exists(self.spark, f"{self.root.rstrip('/')}/{RAW_INPUT.get(table, table)}.parquet")
+
     def _stored(self, table: str, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
@@ -62,7 +66,7 @@ class Catalogue:
 
     @property
     def optional_ratings(self) -> DataFrame | None:
-        return self.title_ratings if self.with_ratings else None
+        return self.title_ratings if self.with_ratings and self.has("title_ratings") else None
 
     @cached_property
     def name_basics(self) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinemart.catalogue import Catalogue
 from cinemart.plans import dashboards, diary_reports, match_reports, quality, search, validation
-from cinemart.plans.quality import require_rows
+from cinemart.plans.quality import require_rows, required_inputs
+from cinemart.plans.refresh import LAYOUT, load_into
 from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES
-from cinemart.session import ensure_checkpoint_dir
+from cinemart.session import ensure_checkpoint_dir, new_work_dir
+from cinemart.sources.tables import read_snapshot, write_snapshot
 
 
 def _cat(spark: SparkSession, root: str) -> Catalogue:
@@ -25,84 +27,90 @@ def _shared(spark: SparkSession, root: str) -> Catalogue:
     return Catalogue(spark, root, materialize=True)
 
 
-# Loaders.
-def load_title_basics(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).title_basics
+# Loaders. Each writes its staging table and returns it as stored.
+def _load(spark: SparkSession, root: str, table: str, store: str | None) -> DataFrame:
+    """Add the keys of a dump that ``store`` doesn't hold yet; without a store, to a new one."""
+    return load_into(spark, table, _cat(spark, root).raw(table), store or new_work_dir(spark, "staging"))
 
 
-def load_title_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).title_ratings
+def load_title_basics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _load(spark, root, "title_basics", store)
 
 
-def load_name_basics(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).name_basics
+def load_title_ratings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _load(spark, root, "title_ratings", store)
 
 
-def load_title_crew(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).title_crew
+def load_name_basics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _load(spark, root, "name_basics", store)
 
 
-def load_title_principals(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).title_principals
+def load_title_crew(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _load(spark, root, "title_crew", store)
 
 
-def load_title_episode(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).title_episode
+def load_title_principals(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _load(spark, root, "title_principals", store)
 
 
-def load_title_akas(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).title_akas
+def load_title_episode(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _load(spark, root, "title_episode", store)
+
+
+def load_title_akas(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _load(spark, root, "title_akas", store)
 
 
 def load_film_diary(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).letterboxd_diary
+    """The diary, written as a whole new table."""
+    return _shared(spark, root).letterboxd_diary
+
+
+# Mart builds. Each reads stored staging tables and writes its mart as a whole new table.
+def _build(spark: SparkSession, root: str, mart: str) -> DataFrame:
+    c = _shared(spark, root)
+    for table in required_inputs(mart):
+        require_rows(c.staging(table) if c.has(table) else None, table)
+    path = f"{new_work_dir(spark, 'marts')}/{MART_NAMES[mart]}"
+    partition_by, sort_by = LAYOUT[mart]
+    write_snapshot(c.mart(mart), path, partition_by, sort_by)
+    return read_snapshot(spark, path)
 
 
-# Mart builds, with their input guards.
 def build_titles_enriched(spark: SparkSession, root: str) -> DataFrame:
-    c = _cat(spark, root)
-    require_rows(c.raw("title_basics"), "title_basics")
-    require_rows(c.raw("title_ratings"), "title_ratings")
-    return c.titles_enriched
+    return _build(spark, root, "titles_enriched")
 
 
 def build_movie_credits(spark: SparkSession, root: str) -> DataFrame:
-    c = _cat(spark, root)
-    for t in ("title_basics", "title_crew", "title_principals", "name_basics"):
-        require_rows(c.raw(t), t)
-    return c.movie_credits
+    return _build(spark, root, "movie_credits")
 
 
 def build_director_credits(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).director_credits
+    return _build(spark, root, "director_credits")
 
 
 def build_episode_credits(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).episode_credits
+    return _build(spark, root, "episode_credits")
 
 
 def build_series_people_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).series_people_rollup
+    return _build(spark, root, "series_people_rollup")
 
 
 def build_episode_enriched(spark: SparkSession, root: str) -> DataFrame:
-    c = _cat(spark, root)
-    require_rows(c.raw("title_akas"), "title_akas")
-    return c.episode_enriched
+    return _build(spark, root, "episode_enriched")
 
 
 def build_series_akas(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).series_akas
+    return _build(spark, root, "series_akas")
 
 
 def build_diary_rollup(spark: SparkSession, root: str) -> DataFrame:
-    c = _cat(spark, root)
-    require_rows(c.raw("letterboxd_diary"), "letterboxd_diary")
-    return c.diary_rollup
+    return _build(spark, root, "diary_rollup")
 
 
 def build_diary_movie_matches(spark: SparkSession, root: str) -> DataFrame:
-    return _cat(spark, root).movie_matches
+    return _build(spark, root, "movie_matches")
 
 
 # Validation reports.
@@ -427,9 +435,10 @@ def saved_segments(spark, root):
 
 
 # Data quality.
-def _staging(c: Catalogue, with_diary: bool = True) -> dict[str, DataFrame]:
+def _staging(c: Catalogue, with_diary: bool = True) -> dict[str, DataFrame | None]:
+    """Staging tables by name; None where the input hasn't landed."""
     names = list(CATALOGUE_TABLES) + (["letterboxd_diary"] if with_diary else [])
-    return {n: c.staging(n) for n in names}
+    return {n: c.staging(n) if c.has(n) else None for n in names}
 
 
 def check_sources(spark, root):
@@ -441,12 +450,13 @@ def check_row_counts(spark, root, min_rows: int = 1, overrides: dict[str, int] |
     tables = _staging(c, with_diary=False)
     for m in ("titles_enriched", "movie_credits", "director_credits", "episode_credits", "series_people_rollup",
               "episode_enriched", "series_akas"):
-        tables[MART_NAMES[m]] = c.mart(m)
+        tables[MART_NAMES[m]] = c.mart(m) if all(map(c.has, required_inputs(m))) else None
     return quality.assert_counts_ok(quality.check_row_counts(spark, tables, min_rows, overrides))
 
 
 def profile_staging(spark, root, log_samples: bool = True):
-    return quality.profile_staging(spark, _staging(_cat(spark, root)), log_samples)
+    landed = {name: df for name, df in _staging(_cat(spark, root)).items() if df is not None}
+    return quality.profile_staging(spark, landed, log_samples)
 
 
 def profile_marts(spark, root):
@@ -488,7 +498,6 @@ def refresh_all_marts(spark, root, out_root: str | None = None):
     """Load, rebuild and count everything into ``out_root`` (a fresh folder
     under the shared checkpoint folder by default)."""
     from cinemart.plans.refresh import refresh_all
-    from cinemart.session import new_work_dir
 
     return refresh_all(spark, root, out_root or new_work_dir(spark, "refresh"))
 

@@ -163,7 +163,7 @@ def never_rewatched(diary: DataFrame, year: int | None = None, film_year: int |
         "diary_entries": F.count(F.lit(1)).cast("int"), "avg_rating": round_half_up(F.avg("rating"), 2),
         "first_watch_date": F.min("activity_date"), "last_watch_date": F.max("activity_date")})
     return top_k(g, [F.col("last_watch_date").desc_nulls_last(), F.desc("diary_entries"), F.asc("film_name"),
-                     F.asc("film_year")], limit)
+                     F.col("film_year").asc_nulls_last()], limit)
 
 
 SORT_FIELDS = ["films_logged", "unique_titles", "avg_rating", "rewatch_count", "metric_key"]

@@ -27,6 +27,18 @@ MART_INPUTS = {
     "movie_matches": [("letterboxd_diary", True), ("title_basics", True), ("title_ratings", False)],
 }
 
+# Marts made from another mart: that mart, and what else they read.
+MARTS_OF_MARTS = {"series_people_rollup": ("episode_credits", []), "series_akas": ("episode_enriched", ["title_akas"])}
+
+
+def required_inputs(mart: str) -> list[str]:
+    """Staging tables that must have rows before ``mart`` is built, directly or over another mart."""
+    if mart in MARTS_OF_MARTS:
+        first, others = MARTS_OF_MARTS[mart]
+        return sorted({*required_inputs(first), *others})
+    return [table for table, required in MART_INPUTS[mart] if required]
+
+
 DEFAULT_COUNT_TABLES = [
     "title_basics", "title_ratings", "name_basics", "title_crew", "title_principals", "title_episode", "title_akas",
     "mart_titles_enriched", "mart_movie_credits", "mart_director_credits", "mart_episode_credits",

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cinemart.plans import ingest, marts
 from cinemart.plans.quality import MART_INPUTS
-from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES, RAW_INPUT
+from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES, RAW_INPUT, STAGING_KEYS
 from cinemart.sources.raw import read_raw_table
-from cinemart.sources.tables import read_snapshot, write_snapshot
+from cinemart.sources.tables import read_snapshot, table_exists, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -76,8 +76,12 @@ def refresh_all(spark: SparkSession, raw_root: str, out_root: str, min_rows: int
     """
     at = refreshed_at or dt.datetime.now(dt.timezone.utc)
     stored: dict[str, DataFrame] = {}
-    counts: dict[str, int] = {}
+    counts: dict[str, int | None] = {}
     for table in [*CATALOGUE_TABLES, "letterboxd_diary"]:
+        if not table_exists(spark, f"{raw_root.rstrip('/')}/{RAW_INPUT[table]}.parquet"):
+            log.warning("%s has not landed", table)
+            counts[table] = None
+            continue
         raw = read_raw_table(spark, raw_root, RAW_INPUT[table])
         df = (ingest.load_film_diary(raw, loaded_at=at) if table == "letterboxd_diary"
               else ingest.CATALOGUE_LOADERS[table](raw))
@@ -88,7 +92,7 @@ def refresh_all(spark: SparkSession, raw_root: str, out_root: str, min_rows: int
     built: dict[str, DataFrame] = {}
     for mart in BUILD_ORDER:
         needs = [i for i, required in MART_INPUTS.get(mart, []) if required]
-        if any(counts.get(i, 0) == 0 for i in needs):
+        if not all(counts.get(i) for i in needs):
             log.warning("skipping %s: a required input is missing or empty", mart)
             continue
         if mart in MART_AFTER and MART_AFTER[mart] not in built:
@@ -99,9 +103,23 @@ def refresh_all(spark: SparkSession, raw_root: str, out_root: str, min_rows: int
         write_snapshot(_build(mart, stored, built, at), path, partition_by, sort_by)
         built[mart] = read_snapshot(spark, path)
         counts[MART_NAMES[mart]] = built[mart].count()
-    rows = [(name, int(n)) for name, n in counts.items()]
-    out = spark.createDataFrame(rows, "table_name string, row_count bigint")
-    return out.withColumn("status", F.when(F.col("row_count") >= min_rows, "ok").otherwise("below_min"))
+    out = spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+    status = F.when(F.col("row_count").isNull(), "missing").when(F.col("row_count") >= min_rows, "ok")
+    return out.withColumn("status", status.otherwise("below_min"))
+
+
+def load_into(spark: SparkSession, table: str, raw: DataFrame, store: str) -> DataFrame:
+    """Load a catalogue dump into ``<store>/<table>`` and return the stored table.
+
+    Stored rows stay as they are and only keys not stored yet are appended, so loading
+    the same dump again adds nothing.
+    """
+    path, keys = f"{store.rstrip('/')}/{table}", list(STAGING_KEYS[table])
+    fresh = ingest.CATALOGUE_LOADERS[table](raw)
+    if table_exists(spark, path):
+        fresh = fresh.join(read_snapshot(spark, path).select(*keys), keys, "left_anti").select(*fresh.columns)
+    fresh.write.mode("append").parquet(path)
+    return read_snapshot(spark, path)
 
 
 def resume_load(spark: SparkSession, table: str, raw: DataFrame, stored_path: str, out_path: str) -> DataFrame:
