@@ -2,8 +2,9 @@
 
 A document's set holds its distinct runs of five words. The sketch splits the hash space
 into buckets and keeps, for the smallest hash of each, the number of leading zeros and a
-few bits after them. Runs of registers are the bands that bring documents together, whole
-sketches estimate how alike they are, and only likely pairs are compared in full.
+few bits after them. Runs of registers are the bands that bring documents together and whole
+sketches estimate how alike they are. Likely pairs are then compared on the smallest hashes of
+their sets, where they met, and those that link groups on the full sets.
 
 Equal sets are one representative from the start, so thousands of copies cost no pairs.
 A pair is taken up in the first band that it shares. The first turn looks at a few bands
@@ -36,6 +37,8 @@ _MANTISSA = 10
 _COLLISION = 0.17 / (1 << _MANTISSA)
 #: Documents of one band that are compared in one go.
 GROUP = 1024
+#: Smallest hashes of a set that go with its sketch; most sets have fewer and are there in full.
+SAMPLE = 2048
 
 _random = np.random.default_rng(21)
 _PLACE = _random.integers(1 << 63, size=SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,20 +100,72 @@ def _met_before(registers: np.ndarray, whole: np.ndarray, band: int) -> np.ndarr
     return met
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets share; on the diagonal their sizes."""
+    sizes = [len(s) for s in sets]
+    _, element, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = held[element] > 1
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[several], (np.cumsum(held > 1) - 1)[element[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    width = 4096
+    for start in range(0, column[-1] + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [start, start + width])
+        block = np.zeros((len(sets), width), np.float32)
+        block[owner[low:high], column[low:high] - start] = 1
+        common += block @ block.T
+    np.fill_diagonal(common, sizes)
+    return common.astype(np.int64)
+
+
+def sampled_likeness(samples: list[np.ndarray], sizes: np.ndarray, least: float) -> np.ndarray:
+    """Likeness of all sets to each other by their smallest hashes; 0 where it is below ``least``.
+
+    Sets that are there in full are compared exactly. A pair with a longer one is compared
+    over the hashes that every sample reaches, with four standard errors to spare.
+    """
+
+    def shares(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        common = overlaps(sets)
+        union = np.maximum(common.diagonal()[:, None] + common.diagonal() - common, 1)
+        return common / union, union
+
+    alike, _ = shares(samples)
+    enough = alike >= least - 1e-9
+    cut = sizes > SAMPLE
+    if cut.any():
+        reach = min(sample[-1] for sample, c in zip(samples, cut) if c)
+        rough, union = shares([sample[: np.searchsorted(sample, reach, "right")] for sample in samples])
+        either = cut[:, None] | cut
+        alike[either] = rough[either]
+        enough[either] = (rough >= least - 4 * np.sqrt(least * (1 - least) / union))[either]
+    return np.where(enough, np.maximum(alike, 1e-6), 0)
+
+
 def _likely_pairs(
-    registers: np.ndarray, sizes: np.ndarray, parts: np.ndarray, met: np.ndarray, least: float, forests: int
+    registers: np.ndarray, samples: list, sizes: np.ndarray, parts: np.ndarray, met: np.ndarray, least: float, forests: int
 ) -> tuple[list, int]:
     """Pairs that link what could be linked, likeliest first, and how many others are left.
 
     Each turn takes a spanning forest of greatest likeness and removes its pairs, so every
     way to part the documents is bridged by up to ``forests`` pairs. Pairs that ``met`` in
     another band are left to it; a single forest counts on the likely ones being linked there.
+    Where all sets are there in full, the pairs are sure links: one forest is enough and
+    nothing is left.
     """
     alike = estimates(registers)
     small = np.minimum(sizes[:, None], sizes)
     # four standard errors: of the registers, and of the few hashes that fill them in small sets
     alike[alike < least - 4 * np.sqrt(least * (1 - least) * (1 / BUCKETS + 1 / small))] = 0
     alike[(parts[:, None] == parts) | (small < (least - 0.001) * np.maximum(sizes[:, None], sizes))] = 0
+    if not (alike[~met] > 0).any():
+        return [], 0
+    likely = np.flatnonzero((alike > 0).any(0))
+    among = np.ix_(likely, likely)
+    alike[among] = np.where(alike[among] > 0, sampled_likeness([samples[i] for i in likely], sizes[likely], least), 0)
+    sure = sizes[likely].max() <= SAMPLE
+    forests = 1 if sure else forests
     alike[met & (alike > 0)] = 2 if forests == 1 else 0
     chosen = []
     for _ in range(forests):
@@ -129,7 +184,7 @@ def _likely_pairs(
         for i, j in taken:
             alike[i, j] = alike[j, i] = 0
         chosen += taken
-    return chosen, int(np.count_nonzero((alike > 0) & (alike < 2)) // 2)
+    return chosen, 0 if sure else int(np.count_nonzero((alike > 0) & (alike < 2)) // 2)
 
 
 def _pairs_of_groups(least: float, forests: int):
@@ -138,7 +193,8 @@ def _pairs_of_groups(least: float, forests: int):
     def of_group(g: pd.DataFrame) -> tuple[list, int]:
         pairs, left = [], 0
         # A band dealt in parts leaves to the others every pair that meets in any of them.
-        before = int(g["at"].iloc[0]) if g["n"].iloc[0] <= GROUP else BANDS
+        in_parts = g["n"].iloc[0] > GROUP
+        before = BANDS if in_parts else int(g["at"].iloc[0])
         for at in range(0, max(len(g) - GROUP // 2, 1), GROUP // 2):
             rows = g.iloc[at : at + GROUP]
             if len(rows) < 2:
@@ -148,9 +204,12 @@ def _pairs_of_groups(least: float, forests: int):
             if met is None:
                 continue
             ids = rows["doc_id"].to_numpy()
-            found, rest = _likely_pairs(registers, rows["n_shingles"].to_numpy(), rows["part"].to_numpy(), met, least, forests)
+            samples = [np.frombuffer(sample, np.uint32) for sample in rows["sample"]]
+            found, rest = _likely_pairs(
+                registers, samples, rows["n_shingles"].to_numpy(), rows["part"].to_numpy(), met, least, forests
+            )
             pairs += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for i, j in found]
-            left += rest
+            left += rest + in_parts * len(found)  # other parts may hold more
         return pairs, left
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,6 +255,11 @@ def _full_set(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_set(text).view(np.int64) for text in texts], dtype=object)
 
 
+@F.pandas_udf(BinaryType())
+def _sample(texts: pd.Series) -> pd.Series:
+    return pd.Series([(shingle_set(text)[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes() for text in texts], dtype=object)
+
+
 def _shared_bands(sketches: DataFrame) -> DataFrame:
     """``at, band, n, doc_id`` for every band that ``n`` > 1 documents share; ``at`` is its position."""
     size = 2 * BAND  # bytes
@@ -264,6 +328,8 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     in_one_go = F.when(F.col("n") <= GROUP, F.expr("shiftleft(1L, at)")).otherwise(0)
     sharing = members.groupBy("doc_id").agg(F.bit_or(in_one_go).alias("whole"))
     sketches = sketches.join(sharing, "doc_id").checkpoint()
+    alike = texts.join(sketches.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sketches = sketches.join(alike.select("doc_id", _sample("text").alias("sample")), "doc_id").checkpoint()
 
     placed = members.where(F.col("at") < FIRST_BANDS).withColumn("part", F.col("doc_id"))
     links = None
@@ -273,7 +339,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
             _grouped(placed.join(sketches, "doc_id"), turn)
             .repartition("group")
             .sortWithinPartitions("group", "registers")
-            .select("group", "band", "at", "n", "doc_id", "n_shingles", "registers", "whole", "part")
+            .select("group", "band", "at", "n", "doc_id", "n_shingles", "registers", "sample", "whole", "part")
             .mapInPandas(_pairs_of_groups(percent / 100, forests), "a long, b long, band long")
             .checkpoint()
         )

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 import corpus_pipeline
 from cinemart.llm import main_text, mixing, near_duplicates, queries
 from cinemart.llm.components import connected_components
@@ -43,6 +45,29 @@ def test_duplicate_groups_equal_brute_force(spark):
     assert all(got[i].kept == (groups[i] == i) for i in range(len(texts)))
 
 
+def test_sampled_likeness_is_exact_for_short_sets_and_close_for_long_ones():
+    rng = np.random.default_rng(4)
+
+    def edited(values, share):
+        """The set with a share of its hashes replaced."""
+        fresh = rng.integers(1 << 32, size=int(len(values) * share), dtype=np.uint32)
+        return np.unique(np.concatenate([values[rng.permutation(len(values))[len(fresh) :]], fresh]))
+
+    short, long = (np.unique(rng.integers(1 << 32, size=n, dtype=np.uint32)) for n in (200, 50_000))
+    for base, shares in ((short, (0, 0.03, 0.07, 0.1, 0.5)), (long, (0, 0.02, 0.04, 0.3))):
+        sets = [edited(base, share) for share in shares]
+        sizes = np.array([len(s) for s in sets])
+        got = near_duplicates.sampled_likeness([s[: near_duplicates.SAMPLE] for s in sets], sizes, 0.85)
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                common = len(np.intersect1d(a, b))
+                alike = common / (len(a) + len(b) - common)
+                if base is short:
+                    assert abs(got[i, j] - (alike if alike >= 0.85 else 0)) < 1e-9
+                else:
+                    assert abs(got[i, j] - alike) < 0.04 if alike >= 0.85 else got[i, j] == 0
+
+
 def test_duplicates_of_odd_tables(spark):
     rows = [(None, "a b c"), (2, "a b c"), (2, "a b c"), (5, "a b c"), (6, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS kept")
