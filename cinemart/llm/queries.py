@@ -97,6 +97,5 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How much better a model of documents labelled good predicts each document than one of the whole corpus."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    good = _table(spark, root, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    models = language_models.count_models(docs.join(good, "doc_id", "left"), F.col("good"))
-    return language_models.with_loss_difference(docs, *models).drop("text")
+    good = _table(spark, root, "labels").where("quality = 1")
+    return language_models.with_loss_difference(docs, good).drop("text")

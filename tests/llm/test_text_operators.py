@@ -1,9 +1,11 @@
 """Operators on single texts, against the tokenizer libraries, brute force and held-out labels."""
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -135,15 +137,47 @@ def test_word_hashes_depend_on_the_word_alone():
     assert a[0] == a[2] == b[1] and a[3] == b[0] and len(set(a)) == 3 and len(word_hashes(None)) == 0
 
 
+def brute_losses(texts, chosen):
+    """Mean loss of each text under a bigram model of the chosen texts, with a dictionary entry per word and pair."""
+    split = [[w.lower() for w in (t or "").split()] for t in texts]
+    words = Counter(w for i in chosen for w in split[i])
+    pairs = Counter(p for i in chosen for p in zip(split[i], split[i][1:]))
+    total = sum(words.values()) + 0.5 * len({w for s in split for w in s})
+    single = {w: (words[w] + 0.5) / total for s in split for w in s}
+    losses = []
+    for s in split:
+        chances = [single[w] for w in s[:1]]
+        chances += [(pairs[a, b] + 2 * single[b]) / (words[a] + 2) for a, b in zip(s, s[1:])]
+        losses.append(-sum(map(math.log, chances)) / max(len(s), 1))
+    return losses
+
+
 def test_loss_difference_prefers_the_target(spark):
     ours = ["the cat sat on the mat " * 5] * 30
     others = ["mat on cat the sat the " * 5] * 30  # the same words in another order
     docs = frame(spark, ours + others + [None, "", "unseen"])
-    models = language_models.count_models(docs, docs.doc_id < 30)
-    got = by_id(language_models.with_loss_difference(docs, *models))
+    got = by_id(language_models.with_loss_difference(docs, docs.where("doc_id < 30")))
     assert got[0].loss_difference < -0.1 < 0.5 < got[40].loss_difference
     assert got[60].loss_difference == got[61].loss_difference == 0.0 and got[62].n_words == 1
-    assert int(models[1].words.sum()) == 60 * 30 + 1
+    # the one word of the last text was counted among all 60 * 30 + 1 words, of 6 different ones
+    assert abs(got[62].background_loss + math.log(1.5 / (60 * 30 + 1 + 3))) < 1e-9
+
+
+def test_losses_count_each_word_and_pair_by_itself(spark, monkeypatch):
+    """With far more different words than any table of fixed size would keep apart, over several chunks."""
+    monkeypatch.setattr(language_models, "CHUNK_BYTES", 1 << 20)
+    rng = random.Random(9)
+    texts = [" ".join(f"w{int(600_000 * rng.random() ** 1.5)}" for _ in range(2000)) for _ in range(400)]
+    texts += ["Common words " * 50] * 40 + [None, "", "once"]
+    docs = frame(spark, texts, n_words=["own"] * len(texts), other=["kept"] * len(texts))
+    result = language_models.with_loss_difference(docs, docs.where("doc_id % 3 = 0"))
+    got = by_id(result)
+    assert len(got) == len(texts) and {r.other for r in got.values()} == {"kept"}
+    target, every = brute_losses(texts, range(0, len(texts), 3)), brute_losses(texts, range(len(texts)))
+    for i, text in enumerate(texts):
+        assert got[i].n_words == len((text or "").split())
+        assert abs(got[i].target_loss - target[i]) < 1e-9 and abs(got[i].background_loss - every[i]) < 1e-9
+    assert language_models.with_loss_difference(docs.limit(0), docs).count() == 0
 
 
 def labels_of(spark, column):
