@@ -9,7 +9,8 @@ their sets, where they met, and those that link groups on the full sets.
 Equal sets are one representative from the start, so thousands of copies cost no pairs.
 A pair is taken up in the first band that it shares. The first turn looks at a few bands
 and compares the likeliest pairs, few per document; further turns compare what is left, in
-all bands, between groups that are still apart.
+all bands, between groups that are still apart. Bands too large to be compared as a whole
+are settled at the end by an exact search for the links that their turns missed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
@@ -37,6 +38,8 @@ _MANTISSA = 10
 _COLLISION = 0.17 / (1 << _MANTISSA)
 #: Documents of one band that are compared in one go.
 GROUP = 1024
+#: Documents that look for missed links in one go.
+SEEKERS = 256
 #: Smallest hashes of a set that go with its sketch; most sets have fewer and are there in full.
 SAMPLE = 2048
 
@@ -304,6 +307,64 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
+def _links_within(percent: int):
+    """For some documents and those to compare them with: a link from each to every other part that it is linked to."""
+
+    def links(seekers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = {}
+        if len(seekers) and len(others):
+            sizes = np.array([len(held) for held in seekers["set"]])
+            elements = np.concatenate(seekers["set"].to_list())
+            order = np.argsort(elements)
+            elements, owners = elements[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+            ids, parts = seekers["doc_id"].to_numpy(), seekers["part"].to_numpy()
+            for other, part, held in zip(others["doc_id"], others["part"], others["set"]):
+                low, high = np.searchsorted(elements, held), np.searchsorted(elements, held, "right")
+                n = high - low
+                at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+                common = np.bincount(owners[at], minlength=len(sizes))
+                linked = (100 * common >= percent * (sizes + len(held) - common)) & (parts != part)
+                for i in np.flatnonzero(linked):
+                    found.setdefault((ids[i], part), other)
+        rows = [(min(a, b), max(a, b)) for (a, _), b in found.items()]
+        return pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
+
+    return links
+
+
+def _missed_links(docs: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
+    """Links between the different parts of bands, compared on full sets without leaving out any.
+
+    Of two documents in different parts, one is outside the band's largest part and looks for
+    the other. A set that is linked to its own lacks few of its shingles, so it holds at least
+    one of any choice of one more than that; the rarest ones lead to the fewest documents.
+    """
+    counts = apart.groupBy("band", "part").agg(F.count(F.lit(1)).alias("size"))
+    largest = counts.groupBy("band").agg(F.max(F.struct("size", "part")).alias("largest"))
+    outside = apart.join(largest, "band").where("part != largest.part").select("doc_id").distinct().checkpoint()
+    parts = apart.select("doc_id", "part").distinct()
+    sets = docs.join(parts, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "part", _full_set("text").alias("set")).checkpoint()
+
+    blocks = outside.count() // SEEKERS + 1
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
+    seekers = sets.join(outside, "doc_id", "left_semi").select("*", block)
+    held = sets.select("doc_id", F.explode("set").alias("shingle"))
+    sought = seekers.select("doc_id", "block", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    ranked = sought.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")), "shingle")
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy("held", "shingle")))
+    chosen = ranked.where(100 * (F.col("rank") - 1) <= (100 - percent) * F.col("size")).select("shingle", "block").distinct()
+    met = held.join(chosen, "shingle").select("doc_id", "block").distinct().checkpoint()
+
+    # Blocks that many documents are sent to are compared in slices of them.
+    slices = met.groupBy("block").agg(F.floor(F.count(F.lit(1)) / (4 * GROUP)).alias("last")).checkpoint()
+    others = met.join(slices, "block").join(sets, "doc_id")
+    others = others.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("last") + 1))
+    seekers = seekers.join(slices, "block").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    columns = [F.col(c).alias(c) for c in ("block", "slice", "doc_id", "part", "set")]  # both sides come from one table
+    sides = [side.select(columns).groupBy("block", "slice") for side in (seekers, others)]
+    return sides[0].cogroup(sides[1]).applyInPandas(_links_within(percent), "a long, b long")
+
+
 def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id, kept``.
 
@@ -332,6 +393,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     sketches = sketches.join(alike.select("doc_id", _sample("text").alias("sample")), "doc_id").checkpoint()
 
     placed = members.where(F.col("at") < FIRST_BANDS).withColumn("part", F.col("doc_id"))
+    crowded = members.where(F.col("n") > GROUP)
     links = None
     turn, forests = 0, 1
     while True:
@@ -358,6 +420,12 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
             break
         turn, forests = turn + 1, forests * 3
 
+    apart = _apart(crowded, components).checkpoint()
+    if not apart.isEmpty():
+        missed = _missed_links(texts, apart, percent).checkpoint()
+        if not missed.isEmpty():
+            components = connected_components(links.union(missed)).checkpoint()
+
     joined = firsts.join(components, F.col("first_id") == F.col("node"), "left")
     groups = joined.select("set_id", F.coalesce("component", "first_id").alias("_component")).checkpoint()
     results = described.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")

@@ -45,6 +45,26 @@ def test_duplicate_groups_equal_brute_force(spark):
     assert all(got[i].kept == (groups[i] == i) for i in range(len(texts)))
 
 
+def edits(rng, words, places):
+    """The words with new ones at some places that are far enough apart to share no run of five."""
+    words = list(words)
+    for place in rng.sample(range(0, len(words) - 5, 5), places):
+        words[place + 2] = f"new{rng.randrange(10**9)}"
+    return words
+
+
+def test_edits_linked_only_through_their_base_are_found_in_a_large_band(spark, monkeypatch):
+    """Bands of more than a few documents are dealt in parts, where most edits never meet the base."""
+    monkeypatch.setattr(near_duplicates, "GROUP", 8)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(204)]
+    texts = [" ".join(base)] + [" ".join(edits(rng, base, 3)) for _ in range(300)]  # 0.86 like it, about 0.74 like each other
+    groups, _ = brute_groups(texts, 85)
+    assert set(groups) == {0}
+    got = by_id(near_duplicates.duplicate_groups(frame(spark, texts)))
+    assert [got[i].component_id for i in range(len(texts))] == groups
+
+
 def test_sampled_likeness_is_exact_for_short_sets_and_close_for_long_ones():
     rng = np.random.default_rng(4)
 
