@@ -9,8 +9,9 @@ their sets, where they met, and those that link groups on the full sets.
 Equal sets are one representative from the start, so thousands of copies cost no pairs.
 A pair is taken up in the first band that it shares. The first turn looks at a few bands
 and compares the likeliest pairs, few per document; further turns compare what is left, in
-all bands, between groups that are still apart. Bands too large to be compared as a whole
-are settled at the end by an exact search for the links that their turns missed.
+all bands, between groups that are still apart. Bands too large to be compared as a whole,
+and those where likely pairs of long sets are left once a turn links nothing new, are settled
+at the end by an exact search for the links that their turns missed.
 """
 
 from __future__ import annotations
@@ -389,11 +390,12 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     in_one_go = F.when(F.col("n") <= GROUP, F.expr("shiftleft(1L, at)")).otherwise(0)
     sharing = members.groupBy("doc_id").agg(F.bit_or(in_one_go).alias("whole"))
     sketches = sketches.join(sharing, "doc_id").checkpoint()
-    alike = texts.join(sketches.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sketches = sketches.join(alike.select("doc_id", _sample("text").alias("sample")), "doc_id").checkpoint()
+    # Only these texts are needed from here on; kept apart, the others aren't moved again with every turn.
+    texts = texts.join(sketches.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    sketches = sketches.join(texts.select("doc_id", _sample("text").alias("sample")), "doc_id").checkpoint()
 
     placed = members.where(F.col("at") < FIRST_BANDS).withColumn("part", F.col("doc_id"))
-    crowded = members.where(F.col("n") > GROUP)
+    unsettled = members.where(F.col("n") > GROUP)
     links = None
     turn, forests = 0, 1
     while True:
@@ -407,20 +409,21 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         )
         pairs = found.where("a IS NOT NULL").select("a", "b").distinct()
         new = _confirmed(texts, pairs, percent).checkpoint()
+        # Bands with pairs left are looked at again, once the new links have joined most of them.
+        open_bands = found.where("band IS NOT NULL").select("band").distinct()
+        again = members.join(open_bands.checkpoint(), "band", "left_semi")
         if turn and new.isEmpty():
+            unsettled = unsettled.union(again.where(F.col("n") <= GROUP))
             break
         links = new if links is None else links.union(new)
         components = connected_components(links).checkpoint()
-        # Bands with pairs left are looked at again, once the new links have joined most of them.
-        open_bands = found.where("band IS NOT NULL").select("band").distinct()
-        again = members.join(open_bands.checkpoint(), "band", "left_semi")
         members = again if turn else again.unionByName(members.where(F.col("at") >= FIRST_BANDS)).checkpoint()
         placed = _apart(members, components).checkpoint()
         if placed.isEmpty():
             break
         turn, forests = turn + 1, forests * 3
 
-    apart = _apart(crowded, components).checkpoint()
+    apart = _apart(unsettled, components).checkpoint()
     if not apart.isEmpty():
         missed = _missed_links(texts, apart, percent).checkpoint()
         if not missed.isEmpty():

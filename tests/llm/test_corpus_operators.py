@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 
 import corpus_pipeline
 from cinemart.llm import main_text, mixing, near_duplicates, queries
@@ -65,6 +66,28 @@ def test_edits_linked_only_through_their_base_are_found_in_a_large_band(spark, m
     assert [got[i].component_id for i in range(len(texts))] == groups
 
 
+def test_bands_with_pairs_left_are_settled_when_a_turn_links_nothing(spark, monkeypatch):
+    """As with long documents whose likeliest pairs, by their samples, all prove too different."""
+
+    def only_names_open_bands(least, forests):
+        def run(batches):
+            for batch in batches:
+                yield pd.DataFrame({"a": None, "b": None, "band": batch["band"].unique()}).astype("Int64")
+
+        return run
+
+    monkeypatch.setattr(near_duplicates, "_pairs_of_groups", only_names_open_bands)
+    rng = random.Random(12)
+    texts = []
+    for k in range(5):
+        base = [f"w{k}-{i}" for i in range(204)]
+        texts += [" ".join(edits(rng, base, places)) for places in (0, 2, 3, 12)]
+    groups, _ = brute_groups(texts, 85)
+    assert len(set(groups)) == 10
+    got = by_id(near_duplicates.duplicate_groups(frame(spark, texts)))
+    assert [got[i].component_id for i in range(len(texts))] == groups
+
+
 def test_sampled_likeness_is_exact_for_short_sets_and_close_for_long_ones():
     rng = np.random.default_rng(4)
 
