@@ -27,16 +27,29 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash for each word in order, with A-Z lower-cased; none for null.
+def lowest_positions(values: np.ndarray, window: int) -> np.ndarray:
+    """Where the lowest of each ``window`` neighbouring values stands; the first one of equals."""
+    low, width = np.arange(len(values)), 1
+    while width < window:
+        step = min(width, window - width)
+        left, right = low[:-step], low[step:]
+        low, width = np.where(values[right] < values[left], right, left), width + step
+    return low
 
-    A word's hash is the difference of two running sums over the text's bytes, moved to
-    the start of the text.
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of ``values[start:end]`` for each pair of bounds; equal stretches have equal hashes.
+
+    It is the difference of two running sums over the values, moved to the start.
     """
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _power("up", len(values)))])
+    return mix((sums[ends] - sums[starts]) * _power("down", len(values))[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(text: str | None, fold_case: bool = True) -> np.ndarray:
+    """A hash for each word in order, with A-Z lower-cased unless told otherwise; none for null."""
     raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     gap = (raw == 32) | ((raw >= 9) & (raw <= 13))
     edge = np.flatnonzero(np.diff(np.concatenate([[True], gap, [True]]).astype(np.int8)))
-    starts, ends = edge[::2], edge[1::2]
-    low = np.where((raw >= 65) & (raw <= 90), raw + 32, raw)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[low] * _power("up", len(raw)))])
-    return mix((sums[ends] - sums[starts]) * _power("down", len(raw))[starts] + (ends - starts).astype(np.uint64))
+    low = np.where((raw >= 65) & (raw <= 90), raw + 32, raw) if fold_case else raw
+    return span_hashes(_BYTE[low], edge[::2], edge[1::2])

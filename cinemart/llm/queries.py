@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemart.llm import byte_bpe, fingerprints, language_models, main_text, mixing
-from cinemart.llm import near_duplicates, quality_model, quality_rules, token_counts, toxicity
+from cinemart.llm import byte_bpe, fill_middle, fingerprints, language_models, main_text, mixing, near_duplicates
+from cinemart.llm import periodic_runs, quality_model, quality_rules, repeated_passages, token_counts, toxicity
 from cinemart.llm.text import in_held_out_fold
 
 
@@ -99,3 +99,40 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     good = _table(spark, root, "labels").where("quality = 1")
     return language_models.with_loss_difference(docs, good).drop("text")
+
+
+def _digest(text) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def middles_moved_last(spark: SparkSession, root: str) -> DataFrame:
+    """Each document rearranged for fill-in-the-middle training, and put back together, as checksums."""
+    done = fill_middle.with_middle_last(_table(spark, root, "documents").select("doc_id", "text"))
+    return done.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        _digest(F.col("output")).alias("output_sha256"),
+        _digest(fill_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def first_passages_only(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the words of passages that stand earlier in the corpus."""
+    done = repeated_passages.with_repeats_removed(_table(spark, root, "documents").select("doc_id", "text"))
+    return done.select("doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """Number of runs of each document, its longest run, and checksums of all runs and of the collapsed text."""
+    done = periodic_runs.with_runs_collapsed(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run.length, -run.start, -run.period)))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    return done.withColumn("_longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.col2")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.col3")).alias("period"),
+        F.floor(1000 * F.col("_longest.length") / -F.col("_longest.col3")).cast("long").alias("exponent_milli"),
+        _digest(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")).alias("runs_sha256"),
+        _digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
