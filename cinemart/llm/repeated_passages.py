@@ -15,14 +15,15 @@ Every document's text moves once, to meet what was found out about its groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemart.llm.hashing import lowest_positions, mix, span_hashes, word_hashes
+from cinemart.llm.hashing import lowest_positions, span_hashes, word_hashes
 from cinemart.llm.text import find_words
 from cinemart.session import new_work_dir
 
@@ -38,43 +39,52 @@ class Paths:
     def __init__(self, text: str | None):
         self.words = word_hashes(text, fold_case=False)
         self.n = len(self.words)
-        starts = np.arange(max(0, self.n - NODE + 1))
-        self.groups = span_hashes(self.words, starts, starts + NODE).view(np.int64)
-        #: For each window, where the group that it picks starts.
-        self.picked = lowest_positions(self.groups, WINDOW - NODE + 1) if self.n >= WINDOW else starts[:0]
 
-    def nodes(self) -> np.ndarray:
-        """Where the picked groups start, each once."""
-        return self.picked[np.flatnonzero(np.diff(self.picked, prepend=-1))]
+    def hashes(self, length: int) -> np.ndarray:
+        """A hash of every ``length`` neighbouring words; none where the text is shorter than a window."""
+        starts = np.arange(self.n - length + 1 if self.n >= WINDOW else 0)
+        return span_hashes(self.words, starts, starts + length).view(np.int64)
 
-    def around(self, nodes: np.ndarray) -> np.ndarray:
-        """A hash of all words that windows which pick these groups may hold, and of the group's place there."""
-        left, right = np.maximum(nodes - (WINDOW - NODE), 0), np.minimum(nodes + WINDOW, self.n)
-        return mix(span_hashes(self.words, left, right) + (nodes - left).astype(np.uint64)).view(np.int64)
+    @cached_property
+    def groups(self) -> np.ndarray:
+        return self.hashes(NODE)
 
-    def windows(self) -> np.ndarray:
-        starts = np.arange(len(self.picked))
-        return span_hashes(self.words, starts, starts + WINDOW).view(np.int64)
+    @cached_property
+    def picked(self) -> np.ndarray:
+        """For each window, where the group that it picks starts."""
+        return lowest_positions(self.groups, WINDOW - NODE + 1)
+
+    def picks_any_of(self, groups: np.ndarray) -> np.ndarray:
+        """Whether each window picks one of these groups."""
+        return np.isin(self.groups, groups)[self.picked]
+
+    def nodes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The picked groups, each once, with a hash of all words that windows which pick them
+        may hold and of the group's place among these."""
+        at = self.picked[np.flatnonzero(np.diff(self.picked, prepend=-1))]
+        left, right = np.maximum(at - (WINDOW - NODE), 0), np.minimum(at + WINDOW, self.n)
+        around = span_hashes(self.words, left, right) + (at - left).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return self.groups[at], around.view(np.int64)
+
+
+def _rows(ids: pd.Series, **columns: Sequence[np.ndarray]) -> pd.DataFrame:
+    """One table of the values of several documents, each with its document's id."""
+    sizes = [len(part) for part in next(iter(columns.values()))]
+    return pd.DataFrame({name: np.concatenate(parts) for name, parts in columns.items()} | {"_id": np.repeat(ids, sizes)})
 
 
 def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``node, around, _id`` for every group that a window picks, once per document."""
+    """``node, around, _id`` for every group that a window picks."""
     for batch in batches:
-        parts = []
-        for doc, text in zip(batch["_id"], batch["text"]):
-            paths = Paths(text)
-            at = paths.nodes()
-            parts.append(pd.DataFrame({"node": paths.groups[at], "around": paths.around(at), "_id": doc}))
-        yield pd.concat(parts)
+        groups, around = zip(*(Paths(text).nodes() for text in batch["text"]))
+        yield _rows(batch["_id"], node=groups, around=around)
 
 
 def _open_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``window, _id`` for every window whose group has branching paths."""
     for batch in batches:
-        for doc, text, branching in zip(batch["_id"], batch["text"], batch["_branching"]):
-            paths = Paths(text)
-            open_ones = np.isin(paths.groups[paths.picked], branching)
-            yield pd.DataFrame({"window": np.unique(paths.windows()[open_ones]), "_id": doc})
+        texts = ((Paths(text), branching) for text, branching in zip(batch["text"], batch["_branching"]))
+        yield _rows(batch["_id"], window=[t.hashes(WINDOW)[t.picks_any_of(branching)] for t, branching in texts])
 
 
 def _without_repeats(text: str | None, repeated, branching, first) -> tuple[int, int, str]:
@@ -85,14 +95,15 @@ def _without_repeats(text: str | None, repeated, branching, first) -> tuple[int,
     windows that no earlier document holds.
     """
     words, paths = find_words(text or ""), Paths(text)
-    windows = paths.windows()
-    again = np.ones(len(windows), bool)
-    again[np.unique(windows, return_index=True)[1]] = False
-    if repeated is not None:
-        again |= np.isin(paths.groups[paths.picked], repeated)
-    if branching is not None:
-        seen = np.isin(windows, first if first is not None else [], invert=True)
-        again |= seen & np.isin(paths.groups[paths.picked], branching)
+    windows = paths.hashes(WINDOW)
+    again, in_order = np.zeros(len(windows), bool), np.sort(windows)
+    if (in_order[1:] == in_order[:-1]).any():
+        again[:] = True
+        again[np.unique(windows, return_index=True)[1]] = False
+    if repeated is not None and len(repeated):
+        again |= paths.picks_any_of(repeated)
+    if branching is not None and len(branching):
+        again |= paths.picks_any_of(branching) & np.isin(windows, [] if first is None else first, invert=True)
     if not again.any():
         return len(words), 0, " ".join(words)
     bounds = np.zeros(len(words) + 1, np.int64)
@@ -113,15 +124,17 @@ def with_repeats_removed(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     given = docs.drop("n_words", "n_removed", "kept")
     keyed = given.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)))
-    nodes = keyed.select("_id", "text").mapInPandas(_nodes, "node long, around long, _id long")
 
-    # Read back from a table, so that the join below can split the documents of a frequent group.
-    shared = f"{new_work_dir(spark, 'passages')}/shared"
+    # Tables, so that texts are hashed once and the join can split the documents of a frequent group.
+    work = new_work_dir(spark, "passages")
+    keyed.select("_id", "text").mapInPandas(_nodes, "node long, around long, _id long").write.parquet(f"{work}/nodes")
+    nodes = spark.read.parquet(f"{work}/nodes")
     of_node = nodes.groupBy("node").agg(
         F.min("_id").alias("_first"), F.max("_id").alias("_last"), (F.min("around") != F.max("around")).alias("_branches")
     )
-    of_node.where("_first < _last").drop("_last").write.parquet(shared)
-    met = nodes.select("node", "_id").join(spark.read.parquet(shared), "node").where("_branches or _first < _id")
+    of_node.where("_first < _last").drop("_last").write.parquet(f"{work}/shared")
+    shared = spark.read.parquet(f"{work}/shared")
+    met = nodes.select("node", "_id").join(shared, "node").where("_branches or _first < _id")
     found = met.groupBy("_id").agg(
         F.collect_set(F.when(~F.col("_branches"), F.col("node"))).alias("_repeated"),
         F.collect_set(F.when(F.col("_branches"), F.col("node"))).alias("_branching"),
