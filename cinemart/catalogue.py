@@ -9,7 +9,8 @@ prunes whatever the report does not read.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from cinemart.plans import ingest, marts
 from cinemart.schemas import MART_NAMES, RAW_INPUT, STAGING
 from cinemart.session import new_work_dir
 from cinemart.sources.raw import read_raw_table
-from cinemart.sources.tables import read_snapshot, table_exists, write_snapshot
+from cinemart.sources.tables import current_folder, read_snapshot, table_exists, write_snapshot
 
 
 class Catalogue:
@@ -27,42 +28,46 @@ class Catalogue:
     fresh folder under the shared checkpoint folder) and read back. Jobs
     that build several marts then load each input once, the lineage is cut
     at the staging tables, and every mart join reads a fresh shuffle, which
-    lets adaptive execution split a hot key's partition.
+    lets adaptive execution split a hot key's partition. With a ``store``,
+    tables already there are read as they are and new ones are added to it.
     """
 
     def __init__(self, spark: SparkSession, root: str, refreshed_at: dt.datetime | None = None,
-                 with_ratings: bool = True, materialize: bool = False):
+                 with_ratings: bool = True, materialize: bool = False, store: str | None = None):
         self.spark = spark
         self.root = root
         self.refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc)
         self.with_ratings = with_ratings
         self.materialize = materialize
-        self._folder: str | None = None
+        self._folder = store.rstrip("/") if store else None
 
     def raw(self, table: str) -> DataFrame:
         return read_raw_table(self.spark, self.root, RAW_INPUT.get(table, table))
 
     def has(self, table: str) -> bool:
-        """Whether the input of a staging table has landed."""
+        """Whether a staging table is stored or its input has landed."""
+        if self._folder and current_folder(self.spark, f"{self._folder}/{table}"):
+            return True
         return table_exists(self.spark, f"{self.root.rstrip('/')}/{RAW_INPUT.get(table, table)}.parquet")
 
-    def _stored(self, table: str, df: DataFrame) -> DataFrame:
+    def _stored(self, table: str, load: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not self.materialize:
-            return df
+            return load(self.raw(table))
         if self._folder is None:
             self._folder = new_work_dir(self.spark, "staging")
         path = f"{self._folder}/{table}"
-        write_snapshot(df, path)
+        if current_folder(self.spark, path) is None:
+            write_snapshot(load(self.raw(table)), path)
         return read_snapshot(self.spark, path)
 
     # Staging tables.
     @cached_property
     def title_basics(self) -> DataFrame:
-        return self._stored("title_basics", ingest.load_title_basics(self.raw("title_basics")))
+        return self._stored("title_basics", ingest.load_title_basics)
 
     @cached_property
     def title_ratings(self) -> DataFrame:
-        return self._stored("title_ratings", ingest.load_title_ratings(self.raw("title_ratings")))
+        return self._stored("title_ratings", ingest.load_title_ratings)
 
     @property
     def optional_ratings(self) -> DataFrame | None:
@@ -70,27 +75,27 @@ class Catalogue:
 
     @cached_property
     def name_basics(self) -> DataFrame:
-        return self._stored("name_basics", ingest.load_name_basics(self.raw("name_basics")))
+        return self._stored("name_basics", ingest.load_name_basics)
 
     @cached_property
     def title_crew(self) -> DataFrame:
-        return self._stored("title_crew", ingest.load_title_crew(self.raw("title_crew")))
+        return self._stored("title_crew", ingest.load_title_crew)
 
     @cached_property
     def title_principals(self) -> DataFrame:
-        return self._stored("title_principals", ingest.load_title_principals(self.raw("title_principals")))
+        return self._stored("title_principals", ingest.load_title_principals)
 
     @cached_property
     def title_episode(self) -> DataFrame:
-        return self._stored("title_episode", ingest.load_title_episode(self.raw("title_episode")))
+        return self._stored("title_episode", ingest.load_title_episode)
 
     @cached_property
     def title_akas(self) -> DataFrame:
-        return self._stored("title_akas", ingest.load_title_akas(self.raw("title_akas")))
+        return self._stored("title_akas", ingest.load_title_akas)
 
     @cached_property
     def letterboxd_diary(self) -> DataFrame:
-        return self._stored("letterboxd_diary", ingest.load_film_diary(self.raw("letterboxd_diary"), loaded_at=self.refreshed_at))
+        return self._stored("letterboxd_diary", partial(ingest.load_film_diary, loaded_at=self.refreshed_at))
 
     def staging(self, table: str) -> DataFrame:
         return getattr(self, table)

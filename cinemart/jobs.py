@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemart.catalogue import Catalogue
-from cinemart.plans import dashboards, diary_reports, match_reports, quality, search, validation
+from cinemart.plans import audits, dashboards, diary_reports, ingest, landing, match_reports, quality, search, validation
 from cinemart.plans.quality import require_rows, required_inputs
-from cinemart.plans.refresh import LAYOUT, load_into
+from cinemart.plans.refresh import SORTED_BY, load_into, update_ratings
 from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES
 from cinemart.session import ensure_checkpoint_dir, new_work_dir
+from cinemart.sources.raw import read_raw_table
 from cinemart.sources.tables import read_snapshot, write_snapshot
 
 
@@ -27,6 +28,14 @@ def _shared(spark: SparkSession, root: str) -> Catalogue:
     return Catalogue(spark, root, materialize=True)
 
 
+def land_published_files(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Land the files in ``folder`` as raw tables, by default in a fresh folder, and return every landed line."""
+    out_root = out_root or new_work_dir(spark, "landed")
+    landing.land(spark, folder, out_root)
+    cat = _cat(spark, out_root)
+    return landing.landed_lines({table: cat.raw(table) for table in [*CATALOGUE_TABLES, landing.DIARY]})
+
+
 # Loaders. Each writes its staging table and returns it as stored.
 def _load(spark: SparkSession, root: str, table: str, store: str | None) -> DataFrame:
     """Add the keys of a dump that ``store`` doesn't hold yet; without a store, to a new one."""
@@ -66,51 +75,62 @@ def load_film_diary(spark: SparkSession, root: str) -> DataFrame:
     return _shared(spark, root).letterboxd_diary
 
 
-# Mart builds. Each reads stored staging tables and writes its mart as a whole new table.
-def _build(spark: SparkSession, root: str, mart: str) -> DataFrame:
-    c = _shared(spark, root)
+# Mart builds. Each writes its mart as a whole new table. With a store, staging tables that the
+# loads left there are read instead of loading them again, and the mart replaces the stored one.
+def _build(spark: SparkSession, root: str, mart: str, store: str | None) -> DataFrame:
+    c = Catalogue(spark, root, materialize=True, store=store)
     for table in required_inputs(mart):
         require_rows(c.staging(table) if c.has(table) else None, table)
-    path = f"{new_work_dir(spark, 'marts')}/{MART_NAMES[mart]}"
-    partition_by, sort_by = LAYOUT[mart]
-    write_snapshot(c.mart(mart), path, partition_by, sort_by)
+    path = f"{store or new_work_dir(spark, 'marts')}/{MART_NAMES[mart]}"
+    write_snapshot(c.mart(mart), path, SORTED_BY[mart])
     return read_snapshot(spark, path)
 
 
-def build_titles_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "titles_enriched")
+def build_titles_enriched(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _build(spark, root, "titles_enriched", store)
+
+
+def build_movie_credits(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _build(spark, root, "movie_credits", store)
+
+
+def build_director_credits(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _build(spark, root, "director_credits", store)
 
 
-def build_movie_credits(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "movie_credits")
+def build_episode_credits(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _build(spark, root, "episode_credits", store)
 
 
-def build_director_credits(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "director_credits")
+def build_series_people_rollup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _build(spark, root, "series_people_rollup", store)
 
 
-def build_episode_credits(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "episode_credits")
+def build_episode_enriched(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _build(spark, root, "episode_enriched", store)
 
 
-def build_series_people_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "series_people_rollup")
+def build_series_akas(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _build(spark, root, "series_akas", store)
 
 
-def build_episode_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "episode_enriched")
+def build_diary_rollup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _build(spark, root, "diary_rollup", store)
 
 
-def build_series_akas(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "series_akas")
+def build_diary_movie_matches(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _build(spark, root, "movie_matches", store)
 
 
-def build_diary_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "diary_rollup")
+def apply_ratings_update(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Apply a later ratings dump, landed as ``title_ratings_later``, to the ratings and titles mart in ``store``."""
+    return update_ratings(spark, read_raw_table(spark, root, "title_ratings_later"), store)
 
 
-def build_diary_movie_matches(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "movie_matches")
+def title_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Titles whose rating or votes differ between the ratings dump and the later one."""
+    later = ingest.load_title_ratings(read_raw_table(spark, root, "title_ratings_later"))
+    return audits.rating_drift(_cat(spark, root).title_ratings, later)
 
 
 # Validation reports.
@@ -514,39 +534,27 @@ def mart_database_sync(spark, root, url: str, table: str = "mart_director_credit
 
 # Audits.
 def catalogue_key_conflicts(spark, root):
-    from cinemart.plans import audits
-
     return audits.all_key_conflicts(_raw_dumps(_cat(spark, root)))
 
 
 def title_basics_key_conflicts(spark, root):
-    from cinemart.plans import audits
-
     return audits.key_conflicts(_cat(spark, root).raw("title_basics"), "title_basics")
 
 
 def episode_orphans(spark, root):
-    from cinemart.plans import audits
-
     c = _cat(spark, root)
     return audits.episode_orphans(c.title_episode, c.title_basics)
 
 
 def diary_late_logs(spark, root, min_days: int = 30):
-    from cinemart.plans import audits
-
     return audits.late_logs(_cat(spark, root).letterboxd_diary, min_days)
 
 
 def series_season_gaps(spark, root):
-    from cinemart.plans import audits
-
     c = _cat(spark, root)
     return audits.season_gaps(c.title_episode, c.title_basics)
 
 
 def dangling_ids(spark, root):
-    from cinemart.plans import audits
-
     c = _cat(spark, root)
     return audits.dangling_ids({t: c.staging(t) for t in CATALOGUE_TABLES})

@@ -1,4 +1,4 @@
-"""Keyed de-duplication and insert-if-absent.
+"""Keyed de-duplication, inserts and updates.
 
 Both shuffle once on the key. ``row_number() == 1`` lets Spark place a
 per-partition top-1 before the exchange, so repeated keys are thinned before
@@ -33,3 +33,11 @@ def insert_if_absent(existing: DataFrame | None, incoming: DataFrame, keys: Sequ
         return incoming
     fresh = incoming.join(existing.select(*keys), on=list(keys), how="left_anti")
     return existing.unionByName(fresh)
+
+
+def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming rows replace stored ones of the same key whole; other stored rows stay.
+
+    ``incoming`` must already hold one row per key.
+    """
+    return existing.join(incoming.select(*keys), on=list(keys), how="left_anti").unionByName(incoming)

@@ -9,10 +9,14 @@
 * Dangling ids: ids in one staging table that name no row of the table they
   point to (ratings of unknown titles, credits of unknown people); the marts
   drop such rows in inner joins or leave their names empty.
+* Rating drift: titles whose rating or votes differ between two ratings dumps,
+  which loads that only insert never pick up.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,8 @@ from cinemart.functions.cleaning import dump_int, dump_text
 from cinemart.functions.lists import split_list
 from cinemart.schemas import STAGING, STAGING_KEYS
 
+log = logging.getLogger(__name__)
+
 # How each dump's key is read, as the loaders read it.
 _KEY_READERS = {"ordering": dump_int}
 
@@ -131,6 +137,22 @@ def season_gaps(episode: DataFrame, basics: DataFrame) -> DataFrame:
         (F.col("missing_seasons") > 0) | (F.col("episodes_without_season") > 0))
 
 
+def rating_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Titles in both of two loads of the ratings whose rating or votes differ, and by how much.
+
+    A value that appears or vanishes counts as a difference, with a null change. Logs how many
+    titles were compared and the share that differs.
+    """
+    both = earlier.select("tconst", F.col("average_rating").alias("old_rating"), F.col("num_votes").alias("old_votes")).join(
+        later.select("tconst", F.col("average_rating").alias("new_rating"), F.col("num_votes").alias("new_votes")), "tconst")
+    differs = ~(F.col("old_rating").eqNullSafe(F.col("new_rating")) & F.col("old_votes").eqNullSafe(F.col("new_votes")))
+    compared, changed = both.agg(F.count(F.lit(1)), F.count_if(differs)).first()
+    log.info("%d titles compared, %.1f %% of them changed", compared, 100 * changed / max(1, compared))
+    return both.where(differs).select(
+        "tconst", "old_rating", "new_rating", (F.col("new_rating") - F.col("old_rating")).alias("rating_change"),
+        "old_votes", "new_votes", (F.col("new_votes").cast("long") - F.col("old_votes")).alias("votes_change"))
+
+
 # Id references between staging tables: (table, column, target table, target
 # key, whether the column holds a comma list of ids).
 ID_REFERENCES = [

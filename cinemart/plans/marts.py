@@ -51,6 +51,17 @@ def titles_enriched(basics: DataFrame, ratings: DataFrame, refreshed_at: dt.date
         _stamp(refreshed_at))
 
 
+def with_current_ratings(titles_mart: DataFrame, ratings: DataFrame,
+                         refreshed_at: dt.datetime | None = None) -> DataFrame:
+    """The enriched titles mart with these ratings; rows they don't change keep their refresh time."""
+    joined = titles_mart.join(ratings.select("tconst", F.struct("average_rating", "num_votes").alias("_now")), "tconst", "left")
+    stale = ~(F.col("average_rating").eqNullSafe(F.col("_now.average_rating"))
+              & F.col("num_votes").eqNullSafe(F.col("_now.num_votes")))
+    return joined.withColumn("last_refreshed_at", F.when(stale, _stamp(refreshed_at)).otherwise(F.col("last_refreshed_at"))) \
+        .withColumns({"average_rating": F.col("_now.average_rating"), "num_votes": F.col("_now.num_votes")}) \
+        .withColumn("rating_bucket", rating_bucket("average_rating")).select(*titles_mart.columns)
+
+
 def movies(basics: DataFrame) -> DataFrame:
     return basics.filter(is_movie()).select("tconst", "primary_title", "original_title", "start_year")
 

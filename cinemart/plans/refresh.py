@@ -13,11 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemart.operators.keys import upsert
 from cinemart.plans import ingest, marts
 from cinemart.plans.quality import MART_INPUTS
 from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES, RAW_INPUT, STAGING_KEYS
 from cinemart.sources.raw import read_raw_table
-from cinemart.sources.tables import read_snapshot, table_exists, write_snapshot
+from cinemart.sources.tables import current_folder, read_snapshot, table_exists, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -26,19 +27,18 @@ BUILD_ORDER = ["titles_enriched", "movie_credits", "director_credits", "episode_
                "episode_enriched", "series_akas", "diary_rollup", "movie_matches"]
 MART_AFTER = {"series_people_rollup": "episode_credits", "series_akas": "episode_enriched"}
 
-# Stored layout: folders to partition by (which would turn '' into null and move
-# the column to the end, so none has any) and columns to sort files by, so
-# reports that filter on a type or look up an id read few files and row groups.
-LAYOUT = {
-    "titles_enriched": (None, ["title_type", "tconst"]),
-    "movie_credits": (None, ["tconst"]),
-    "director_credits": (None, ["director_nconst"]),
-    "episode_credits": (None, ["series_tconst", "episode_tconst"]),
-    "series_people_rollup": (None, ["series_tconst"]),
-    "episode_enriched": (None, ["series_tconst", "episode_tconst"]),
-    "series_akas": (None, ["series_tconst", "episode_tconst"]),
-    "diary_rollup": (None, ["metric_type", "metric_key"]),
-    "movie_matches": (None, ["diary_id"]),
+# Columns to sort a mart's files by, so reports that filter on a type or look up an id
+# read few files and row groups.
+SORTED_BY = {
+    "titles_enriched": ["title_type", "tconst"],
+    "movie_credits": ["tconst"],
+    "director_credits": ["director_nconst"],
+    "episode_credits": ["series_tconst", "episode_tconst"],
+    "series_people_rollup": ["series_tconst"],
+    "episode_enriched": ["series_tconst", "episode_tconst"],
+    "series_akas": ["series_tconst", "episode_tconst"],
+    "diary_rollup": ["metric_type", "metric_key"],
+    "movie_matches": ["diary_id"],
 }
 
 
@@ -99,8 +99,7 @@ def refresh_all(spark: SparkSession, raw_root: str, out_root: str, min_rows: int
             log.warning("skipping %s: %s was not built", mart, MART_AFTER[mart])
             continue
         path = f"{out_root}/{MART_NAMES[mart]}"
-        partition_by, sort_by = LAYOUT[mart]
-        write_snapshot(_build(mart, stored, built, at), path, partition_by, sort_by)
+        write_snapshot(_build(mart, stored, built, at), path, SORTED_BY[mart])
         built[mart] = read_snapshot(spark, path)
         counts[MART_NAMES[mart]] = built[mart].count()
     out = spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
@@ -116,12 +115,33 @@ def load_into(spark: SparkSession, table: str, raw: DataFrame, store: str) -> Da
     """
     path, keys = f"{store.rstrip('/')}/{table}", list(STAGING_KEYS[table])
     fresh = ingest.CATALOGUE_LOADERS[table](raw)
-    if table_exists(spark, path):
-        fresh = fresh.join(read_snapshot(spark, path).select(*keys), keys, "left_anti").select(*fresh.columns)
-    fresh.write.mode("append").parquet(path)
+    folder = current_folder(spark, path)
+    if folder is None:
+        write_snapshot(fresh, path)
+    else:
+        stored = spark.read.parquet(folder).select(*keys)
+        fresh.join(stored, keys, "left_anti").select(*fresh.columns).write.mode("append").parquet(folder)
     return read_snapshot(spark, path)
 
 
+def update_ratings(spark: SparkSession, later: DataFrame, store: str,
+                   refreshed_at: dt.datetime | None = None) -> DataFrame:
+    """Bring the stored ratings and the stored titles mart up to a later ratings dump.
+
+    Each title of the dump takes its new row whole, nulls included; titles the dump lacks keep
+    theirs. In the mart, only rows whose rating or votes no longer equal the stored ones change.
+    As this is read off the mart itself, a run that stopped between the two tables is made good
+    by the next. Returns the mart as stored; the ratings dump at hand decides nothing about
+    titles that the catalogue doesn't know.
+    """
+    ratings, mart = f"{store.rstrip('/')}/title_ratings", f"{store.rstrip('/')}/{MART_NAMES['titles_enriched']}"
+    write_snapshot(upsert(read_snapshot(spark, ratings), ingest.load_title_ratings(later), ["tconst"]), ratings)
+    now = refreshed_at or dt.datetime.now(dt.timezone.utc)
+    write_snapshot(marts.with_current_ratings(read_snapshot(spark, mart), read_snapshot(spark, ratings), now), mart,
+                   SORTED_BY["titles_enriched"])
+    return read_snapshot(spark, mart)
+
+
 def resume_load(spark: SparkSession, table: str, raw: DataFrame, stored_path: str, out_path: str) -> DataFrame:
     """Rerun a catalogue load with the stored (partial) table in place.
 

@@ -1,4 +1,11 @@
-"""Stored tables: whole-table snapshots in Parquet and schema upgrades."""
+"""Stored tables: complete versions in Parquet, and schema upgrades.
+
+A table is a folder with one subfolder per version. Spark marks a version as complete in a
+single step once all its rows are written, and readers take the latest complete one. So a
+write that fails, or is still going on, changes nothing for them, and a table can be read
+and replaced in one job. Versions are never deleted here: how long old ones stay is up to
+the storage.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +14,54 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                   sort_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` as a whole.
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _versions(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Names of a table's versions and whether each is complete."""
+    fs, folder = _file_system(spark, path)
+    if not fs.exists(folder):
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return {n: table_exists(spark, f"{path}/{n}/_SUCCESS") for n in names if n.startswith("version-")}
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the table's rows: its latest complete version, or ``path``
+    itself for a table stored without versions. None if there is no complete table."""
+    path = path.rstrip("/")
+    versions = _versions(spark, path)
+    if not versions:
+        return path if table_exists(spark, path) else None
+    complete = [name for name, done in versions.items() if done]
+    return f"{path}/{max(complete)}" if complete else None
+
+
+def write_snapshot(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
+    """Replace the table at ``path`` as a whole, or leave it as it is on failure.
 
-    ``partition_by`` splits the table into folders for partition pruning;
-    ``sort_by`` orders rows within each file so lookups by those columns skip
-    row groups by their min/max statistics.
+    ``sort_by`` orders rows within each file so lookups by those columns skip row groups
+    by their min/max statistics.
     """
+    path = path.rstrip("/")
+    number = max((int(name.split("-")[1]) for name in _versions(df.sparkSession, path)), default=0) + 1
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.parquet(f"{path}/version-{number:08d}")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The table as last completely written; later writes don't change what this frame reads."""
+    folder = current_folder(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(folder)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 

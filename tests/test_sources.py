@@ -1,11 +1,13 @@
 """Dump and diary files read from disk, then loaded."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinemart.functions.cells import typed_json_object
 from cinemart.plans import ingest, refresh
 from cinemart.schemas import RAW_SCHEMAS
 from cinemart.sources.raw import read_diary_csv, read_raw_table, read_tsv, scan_directory, target_name
+from cinemart.sources.tables import read_snapshot, write_snapshot
 from tests.conftest import rows
 
 
@@ -75,7 +77,48 @@ def test_json_cells_span_lines_and_huge_decimals_stay_text(spark):
 def test_stored_titles_mart_reads_back_as_written(spark, tmp_path):
     rows_in = [("tt2", ""), ("tt1", "movie"), ("tt3", None)]
     df = spark.createDataFrame(rows_in, "tconst string, title_type string")
-    folders, order = refresh.LAYOUT["titles_enriched"]
-    refresh.write_snapshot(df, str(tmp_path / "t"), folders, order)
+    refresh.write_snapshot(df, str(tmp_path / "t"), refresh.SORTED_BY["titles_enriched"])
     back = refresh.read_snapshot(spark, str(tmp_path / "t"))
     assert back.columns == df.columns and sorted(map(tuple, back.collect())) == sorted(rows_in)
+
+
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    path = tmp_path / "numbers.tsv"
+    path.write_text("n\ttext\n" + "".join(f"{i}\t{'x' * (i % 37)}\n" for i in range(1, 5001)))
+    size, parts = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    old = {k: spark.conf.get(k) for k in (size, parts)}
+    try:
+        spark.conf.set(size, "7000b")
+        spark.conf.set(parts, "0b")
+        found = read_tsv(spark, str(path))
+        assert found.rdd.getNumPartitions() > 5
+        assert {(r.line_no, int(r.n)) for r in found.collect()} == {(i, i) for i in range(1, 5001)}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
+def test_columns_are_found_by_header_name(spark, tmp_path):
+    path = tmp_path / "ratings.tsv"
+    path.write_text('numVotes\textra\ttconst\taverageRating\n 7 \tx\ttt1\t"5\n\\N\ty\ttt2\n\n')
+    found = [tuple(r) for r in read_tsv(spark, str(path), "title_ratings").orderBy("line_no").collect()]
+    assert found == [(1, "tt1", '"5', " 7 "), (2, "tt2", "", "\\N"), (3, "", "", "")]
+    path.write_text("tconst\tnumVotes\ntt1\t5\n")
+    with pytest.raises(ValueError, match="averageRating"):
+        read_tsv(spark, str(path), "title_ratings")
+    path.write_text("")
+    with pytest.raises(ValueError, match="no header"):
+        read_tsv(spark, str(path))
+
+
+def test_failed_write_leaves_the_stored_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, path)
+    write_snapshot(spark.range(10), path)
+    failing = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_snapshot(failing, path)
+    assert read_snapshot(spark, path).count() == 10
+    write_snapshot(read_snapshot(spark, path).where("id < 5"), path)
+    assert read_snapshot(spark, path).count() == 5
