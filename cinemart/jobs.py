@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemart.catalogue import Catalogue
-from cinemart.plans import audits, dashboards, diary_reports, ingest, landing, match_reports, quality, search, validation
+from cinemart.operators.lookups import lookup
+from cinemart.plans import audits, collaborations, dashboards, diary_reports, ingest, landing, marts, match_reports
+from cinemart.plans import quality, search, validation, viewing
 from cinemart.plans.quality import require_rows, required_inputs
 from cinemart.plans.refresh import SORTED_BY, load_into, update_ratings
 from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES
@@ -329,6 +331,34 @@ def film_year_matches(spark, root, film_year: int = 1999):
     return match_reports.film_year_matches(_cat(spark, root).movie_matches, film_year)
 
 
+# The diary against the catalogue.
+def _role_credits(c: Catalogue) -> DataFrame:
+    return marts.movie_role_credits(c.title_crew, c.title_principals, marts.movies(c.title_basics).select("tconst"))
+
+
+def diary_match_suggestions(spark, root):
+    c = _shared(spark, root)
+    return viewing.match_suggestions(c.movie_matches, c.title_basics, c.title_akas, c.optional_ratings)
+
+
+def people_watch_progress(spark, root):
+    c = _shared(spark, root)
+    return viewing.watch_progress(_role_credits(c), c.movie_matches, c.name_basics)
+
+
+def unseen_movie_scores(spark, root):
+    c = _shared(spark, root)
+    return viewing.unseen_scores(_role_credits(c), c.movie_matches, c.title_basics, c.optional_ratings)
+
+
+def collaboration_distance(spark, root, start: str | None = None):
+    """Shared movies between each person and ``start``; by default the person with the most movies."""
+    c = _cat(spark, root)
+    far = collaborations.distances(collaborations.movie_people(c.title_basics, c.title_principals), start)
+    return lookup(far, c.name_basics, "nconst", "nconst", {"primary_name": "primary_name"}).select(
+        "nconst", "primary_name", "distance")
+
+
 # Search and recommendation.
 def filmography(spark, root, role: str = "actor", name: str | None = None):
     """Movies of one person in one role; without a name, the most credited name in that role."""
