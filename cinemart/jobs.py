@@ -7,6 +7,9 @@ arguments with the defaults a routine run uses.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemart.catalogue import Catalogue
@@ -20,6 +23,8 @@ from cinemart.session import ensure_checkpoint_dir, new_work_dir
 from cinemart.sources.raw import read_raw_table
 from cinemart.sources.tables import read_snapshot, write_snapshot
 
+log = logging.getLogger(__name__)
+
 
 def _cat(spark: SparkSession, root: str) -> Catalogue:
     return Catalogue(spark, root)
@@ -333,7 +338,10 @@ def film_year_matches(spark, root, film_year: int = 1999):
 
 # The diary against the catalogue.
 def _role_credits(c: Catalogue) -> DataFrame:
-    return marts.movie_role_credits(c.title_crew, c.title_principals, marts.movies(c.title_basics).select("tconst"))
+    """Who did what on each movie, stored, as the jobs below read it more than once."""
+    path = new_work_dir(c.spark, "role_credits")
+    write_snapshot(marts.movie_role_credits(c.title_crew, c.title_principals, marts.movies(c.title_basics).select("tconst")), path)
+    return read_snapshot(c.spark, path)
 
 
 def diary_match_suggestions(spark, root):
@@ -523,7 +531,14 @@ def mart_search_documents(spark, root):
 
 
 def _raw_dumps(c: Catalogue) -> dict[str, DataFrame]:
-    return {t: c.raw(t) for t in CATALOGUE_TABLES}
+    """The dumps that can be read; the others are logged and left out."""
+    found = {}
+    for table in CATALOGUE_TABLES:
+        try:
+            found[table] = c.raw(table)
+        except (ValueError, PySparkException) as error:
+            log.error("%s left out: %s", table, error)
+    return found
 
 
 def catalogue_dump_documents(spark, root, id_column: str | None = None, op: str = "index"):
@@ -538,6 +553,34 @@ def catalogue_dump_messages(spark, root, topic: str = "movies", key_column: str
     return exports.dump_messages(_raw_dumps(_cat(spark, root)), topic, key_column)
 
 
+def dump_load_report(spark, folder: str, store: str | None = None):
+    """Load every dump file in ``folder`` into its index in ``store``, and report on each file."""
+    from cinemart.plans import exports
+
+    return exports.load_dumps(spark, folder, store or new_work_dir(spark, "indexes"))
+
+
+def index_field_types(spark, root):
+    """The kinds of value that each field of the dumps holds, and the type that takes them all."""
+    from cinemart.plans import exports
+
+    return exports.field_types(_raw_dumps(_cat(spark, root)))
+
+
+def bulk_load_rejects(spark, root):
+    """Values that an index typed by its first documents turns down, by file and line."""
+    from cinemart.plans import exports
+
+    return exports.type_conflicts(_raw_dumps(_cat(spark, root)))
+
+
+def bulk_index_marts(spark, root, store: str | None = None):
+    """Deliver the documents of all marts to their indexes in ``store``, and count what arrived."""
+    from cinemart.plans import exports
+
+    return exports.deliver(mart_search_documents(spark, root), store or new_work_dir(spark, "indexes"))
+
+
 def dump_load_dry_run(spark, root):
     from cinemart.plans import exports
 
@@ -559,7 +602,7 @@ def mart_database_sync(spark, root, url: str, table: str = "mart_director_credit
 
     m3 = _cat(spark, root).director_credits.drop("last_refreshed_at")
     jdbc.write_table(m3, url, table, batch_size)
-    return jdbc.read_table(spark, url, table, fetch_size).select(*m3.columns)
+    return jdbc.read_table(spark, url, table, fetch_size, split_by="first_movie_year").select(*m3.columns)
 
 
 # Audits.
