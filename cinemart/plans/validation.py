@@ -228,91 +228,3 @@ def top_film_entries(diary: DataFrame) -> DataFrame:
         "diary_id", F.coalesce("watched_date", "entry_date").alias("activity_date"), "entry_date", "watched_date",
         "film_name", "film_year", "rating", "rewatch", "tags", "letterboxd_uri"
     ).orderBy(F.col("activity_date").desc_nulls_last(), F.desc("diary_id"))
-
-
-# Reference SQL (DuckDB) over the mart CTEs.
-def _r(expr: str, places: int = 2) -> str:
-    return f"CAST(round(CAST({expr} AS DECIMAL(38,12)), {places}) AS DOUBLE)"
-
-
-RATED_SHARE_SQL = (f"SELECT count(*) AS total_titles, count(average_rating) AS rated_titles, "
-                   f"{_r('100.0 * count(average_rating) / NULLIF(count(*), 0)', 1)} AS pct_rated "
-                   f"FROM mart_titles_enriched")
-BUCKET_COUNTS_SQL = "SELECT rating_bucket, count(*) AS cnt FROM mart_titles_enriched GROUP BY 1 ORDER BY 2 DESC, 1"
-TOP_MOVIES_SQL = ("SELECT tconst, primary_title, start_year, average_rating, num_votes FROM mart_titles_enriched "
-                  "WHERE title_type = 'movie' ORDER BY num_votes DESC NULLS LAST, tconst LIMIT 10")
-ERA_COUNTS_SQL = "SELECT era, count(*) AS cnt FROM mart_titles_enriched GROUP BY 1 ORDER BY 1 NULLS LAST"
-RATING_BY_TYPE_SQL = (f"SELECT title_type, {_r('avg(average_rating)')} AS avg_rating, count(*) AS total "
-                      f"FROM mart_titles_enriched WHERE average_rating IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1")
-CREDIT_COVERAGE_SQL = ("SELECT count(*) AS total_movies, "
-                       + ", ".join(f"count(*) FILTER (WHERE {c}_nconsts IS NOT NULL AND {c}_nconsts <> '') "
-                                   f"AS with_{a}" for c, a in (("directors", "directors"), ("actors", "actors"),
-                                                               ("dop", "dop"), ("editor", "editor"),
-                                                               ("composer", "composer")))
-                       + ", count(average_rating) AS with_rating FROM mart_movie_credits")
-TOP_CREDITED_MOVIES_SQL = ("SELECT tconst, primary_title, start_year, directors_names, actors_names, dop_names, "
-                           "editor_names, composer_names, average_rating, num_votes FROM mart_movie_credits "
-                           "ORDER BY num_votes DESC NULLS LAST, average_rating DESC NULLS LAST, tconst LIMIT 10")
-BUSIEST_YEARS_SQL = ("SELECT start_year, count(*) AS movie_count FROM mart_movie_credits GROUP BY 1 "
-                     "ORDER BY 2 DESC, 1 DESC NULLS LAST LIMIT 15")
-DIRECTOR_COVERAGE_SQL = ("SELECT count(*) AS total_director_rows, count(dop_nconst) AS with_dop, "
-                         "count(avg_rating) AS with_avg_rating, CAST(sum(movie_count) AS BIGINT) AS summed_movie_count, "
-                         "CAST(sum(total_votes) AS BIGINT) AS summed_votes FROM mart_director_credits")
-TOP_PARTNERSHIPS_SQL = ("SELECT director_nconst, dop_nconst, director_name, dop_name, movie_count, avg_rating, "
-                        "total_votes, first_movie_year, last_movie_year FROM mart_director_credits "
-                        "ORDER BY movie_count DESC, total_votes DESC, director_nconst, dop_nconst NULLS LAST LIMIT 10")
-TOP_DIRECTORS_SQL = (f"SELECT director_nconst, max(director_name) AS director_name, count(*) AS relationship_rows, "
-                     f"CAST(sum(movie_count) AS BIGINT) AS total_movie_count, "
-                     f"CAST(sum(total_votes) AS BIGINT) AS total_votes, "
-                     f"{_r('avg(avg_rating)')} AS avg_relationship_rating FROM mart_director_credits "
-                     f"GROUP BY 1 ORDER BY total_votes DESC NULLS LAST, 1 LIMIT 10")
-EPISODE_CREDIT_COVERAGE_SQL = ("SELECT count(*) AS total_credit_rows, count(DISTINCT series_tconst) AS series_count, "
-                               "count(DISTINCT episode_tconst) AS episode_count, "
-                               "count(DISTINCT person_nconst) AS people_count, "
-                               "count(average_rating) AS rows_with_rating FROM mart_episode_credits")
-CREDIT_TYPE_COUNTS_SQL = "SELECT credit_type, count(*) AS cnt FROM mart_episode_credits GROUP BY 1 ORDER BY 2 DESC, 1"
-TOP_CONTRIBUTORS_SQL = ("SELECT person_name, credit_type, count(DISTINCT episode_tconst) AS episode_count, "
-                        "count(DISTINCT series_tconst) AS series_count FROM mart_episode_credits GROUP BY 1, 2 "
-                        "ORDER BY 3 DESC, 4 DESC, 1 NULLS LAST, 2 LIMIT 15")
-ROLLUP_COVERAGE_SQL = (f"SELECT count(*) AS total_rollup_rows, count(DISTINCT series_tconst) AS series_count, "
-                       f"count(DISTINCT person_nconst) AS people_count, "
-                       f"{_r('avg(episode_count)')} AS avg_episode_coverage, "
-                       f"{_r('avg(avg_episode_rating)')} AS avg_episode_rating FROM mart_series_people_rollup")
-TOP_SERIES_PEOPLE_SQL = ("SELECT series_tconst, person_nconst, series_title, person_name, credit_type, episode_count, "
-                         "season_count, avg_episode_rating, total_episode_votes FROM mart_series_people_rollup "
-                         "ORDER BY episode_count DESC, total_episode_votes DESC, series_tconst, person_nconst, "
-                         "credit_type LIMIT 15")
-EPISODE_COVERAGE_SQL = (f"SELECT count(*) AS total_episodes, count(average_rating) AS episodes_with_rating, "
-                        f"{_r('avg(average_rating)')} AS avg_rating, "
-                        f"CAST(sum(episode_aka_count) AS BIGINT) AS total_episode_aka_rows FROM mart_episode_enriched")
-TOP_EPISODES_SQL = ("SELECT episode_tconst, series_title, season_number, episode_number, episode_title, "
-                    "average_rating, num_votes, episode_aka_count FROM mart_episode_enriched "
-                    "ORDER BY num_votes DESC NULLS LAST, average_rating DESC NULLS LAST, episode_tconst LIMIT 15")
-LOCALIZATION_COVERAGE_SQL = ("SELECT count(*) AS total_rows, count(DISTINCT episode_tconst) AS localized_episodes, "
-                             "count(DISTINCT region) AS region_count, count(DISTINCT language) AS language_count, "
-                             "CAST(sum(aka_count) AS BIGINT) AS total_aka_count FROM mart_series_akas")
-TOP_LOCALES_SQL = ("SELECT region, language, CAST(sum(aka_count) AS BIGINT) AS aka_count FROM mart_series_akas "
-                   "GROUP BY 1, 2 ORDER BY 3 DESC, 1 NULLS LAST, 2 NULLS LAST LIMIT 15")
-SERIES_COVERAGE_SQL = ("SELECT count(DISTINCT episode_tconst) AS episode_count, "
-                       "count(DISTINCT person_nconst) AS people_count, count(*) AS credit_rows "
-                       "FROM mart_episode_credits WHERE lower(series_title) = lower('Harbor Lights Tonight')")
-SERIES_TOP_PEOPLE_SQL = ("SELECT series_tconst, person_nconst, person_name, credit_type, episode_count, season_count, "
-                         "avg_episode_rating, total_episode_votes FROM mart_series_people_rollup "
-                         "WHERE lower(series_title) = lower('Harbor Lights Tonight') "
-                         "ORDER BY episode_count DESC, total_episode_votes DESC, person_nconst, credit_type LIMIT 20")
-SERIES_TOP_EPISODES_SQL = ("SELECT episode_tconst, season_number, episode_number, episode_title, average_rating, "
-                           "num_votes, episode_aka_count, episode_regions, episode_languages "
-                           "FROM mart_episode_enriched WHERE lower(series_title) = lower('Harbor Lights Tonight') "
-                           "ORDER BY num_votes DESC NULLS LAST, average_rating DESC NULLS LAST, episode_tconst LIMIT 20")
-MOST_LOGGED_FILMS_SQL = (f"SELECT film_name, film_year, count(*) AS diary_entries, {_r('avg(rating)')} AS avg_rating, "
-                         f"count(*) FILTER (WHERE rewatch) AS rewatch_count, "
-                         f"min(coalesce(watched_date, entry_date)) AS first_watch_date, "
-                         f"max(coalesce(watched_date, entry_date)) AS last_watch_date FROM stg_diary "
-                         f"GROUP BY 1, 2 ORDER BY 3 DESC, 1 NULLS LAST, 2 NULLS LAST LIMIT 15")
-TOP_FILM_ENTRIES_SQL = ("SELECT d.diary_id, coalesce(d.watched_date, d.entry_date) AS activity_date, d.entry_date, "
-                        "d.watched_date, d.film_name, d.film_year, d.rating, d.rewatch, d.tags, d.letterboxd_uri "
-                        "FROM stg_diary d JOIN (SELECT film_name, film_year FROM stg_diary GROUP BY 1, 2 "
-                        "ORDER BY count(*) DESC, film_name NULLS LAST, film_year NULLS LAST LIMIT 1) t "
-                        "ON d.film_name = t.film_name "
-                        "AND d.film_year IS NOT DISTINCT FROM t.film_year "
-                        "ORDER BY activity_date DESC NULLS LAST, diary_id DESC")

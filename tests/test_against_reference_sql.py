@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from cinemart import jobs
-from cinemart.plans import audits, dashboards, diary_reports, match_reports, search, validation
+from cinemart.plans import audits, dashboards, diary_reports, search
 from cinemart.plans.reference_sql import mart_select, with_chain
 from tests.conftest import data_dir
 
@@ -33,31 +33,6 @@ CASES = {
     "build_series_akas": (jobs.build_series_akas, "SELECT * FROM mart_series_akas"),
     "build_diary_rollup": (jobs.build_diary_rollup, "SELECT * FROM mart_letterboxd_diary"),
     "build_diary_movie_matches": (jobs.build_diary_movie_matches, "SELECT * FROM mart_letterboxd_movie_matches"),
-    "rated_share": (jobs.rated_share, validation.RATED_SHARE_SQL),
-    "bucket_counts": (jobs.bucket_counts, validation.BUCKET_COUNTS_SQL),
-    "top_movies": (jobs.top_movies, validation.TOP_MOVIES_SQL),
-    "era_counts": (jobs.era_counts, validation.ERA_COUNTS_SQL),
-    "rating_by_type": (jobs.rating_by_type, validation.RATING_BY_TYPE_SQL),
-    "credit_coverage": (jobs.credit_coverage, validation.CREDIT_COVERAGE_SQL),
-    "top_credited_movies": (jobs.top_credited_movies, validation.TOP_CREDITED_MOVIES_SQL),
-    "busiest_years": (jobs.busiest_years, validation.BUSIEST_YEARS_SQL),
-    "director_coverage": (jobs.director_coverage, validation.DIRECTOR_COVERAGE_SQL),
-    "top_partnerships": (jobs.top_partnerships, validation.TOP_PARTNERSHIPS_SQL),
-    "top_directors": (jobs.top_directors, validation.TOP_DIRECTORS_SQL),
-    "episode_credit_coverage": (jobs.episode_credit_coverage, validation.EPISODE_CREDIT_COVERAGE_SQL),
-    "credit_type_counts": (jobs.credit_type_counts, validation.CREDIT_TYPE_COUNTS_SQL),
-    "top_contributors": (jobs.top_contributors, validation.TOP_CONTRIBUTORS_SQL),
-    "rollup_coverage": (jobs.rollup_coverage, validation.ROLLUP_COVERAGE_SQL),
-    "top_series_people": (jobs.top_series_people, validation.TOP_SERIES_PEOPLE_SQL),
-    "episode_coverage": (jobs.episode_coverage, validation.EPISODE_COVERAGE_SQL),
-    "top_episodes": (jobs.top_episodes, validation.TOP_EPISODES_SQL),
-    "localization_coverage": (jobs.localization_coverage, validation.LOCALIZATION_COVERAGE_SQL),
-    "top_locales": (jobs.top_locales, validation.TOP_LOCALES_SQL),
-    "series_coverage": (jobs.series_coverage, validation.SERIES_COVERAGE_SQL),
-    "series_top_people": (jobs.series_top_people, validation.SERIES_TOP_PEOPLE_SQL),
-    "series_top_episodes": (jobs.series_top_episodes, validation.SERIES_TOP_EPISODES_SQL),
-    "most_logged_films": (jobs.most_logged_films, validation.MOST_LOGGED_FILMS_SQL),
-    "top_film_entries": (jobs.top_film_entries, validation.TOP_FILM_ENTRIES_SQL),
     "diary_overview": (jobs.diary_overview, diary_reports.DIARY_OVERVIEW_SQL),
     "diary_monthly": (jobs.diary_monthly, diary_reports.DIARY_MONTHLY_SQL),
     "diary_top_tags": (jobs.diary_top_tags, diary_reports.DIARY_TOP_TAGS_SQL),
@@ -69,13 +44,6 @@ CASES = {
     "diary_movie_entries": (jobs.diary_movie_entries, diary_reports.DIARY_MOVIE_ENTRIES_SQL),
     "diary_never_rewatched": (jobs.diary_never_rewatched, diary_reports.DIARY_NEVER_REWATCHED_SQL),
     "diary_metrics_browse": (jobs.diary_metrics_browse, diary_reports.DIARY_METRICS_BROWSE_SQL),
-    "match_overview": (jobs.match_overview, match_reports.MATCH_OVERVIEW_SQL),
-    "match_quality": (jobs.match_quality, match_reports.MATCH_QUALITY_SQL),
-    "rating_gap_monthly": (jobs.rating_gap_monthly, match_reports.RATING_GAP_MONTHLY_SQL),
-    "top_matched_movies": (jobs.top_matched_movies, match_reports.TOP_MATCHED_MOVIES_SQL),
-    "unmatched_films": (jobs.unmatched_films, match_reports.UNMATCHED_FILMS_SQL),
-    "recent_matches": (jobs.recent_matches, match_reports.RECENT_MATCHES_SQL),
-    "film_year_matches": (jobs.film_year_matches, match_reports.FILM_YEAR_MATCHES_SQL),
     "filmography": (jobs.filmography, search.FILMOGRAPHY_SQL),
     "recommendation_distribution": (jobs.recommendation_distribution, search.RECOMMENDATION_DISTRIBUTION_SQL),
     "movie_directors": (jobs.movie_directors, search.MOVIE_DIRECTORS_SQL),

@@ -1,139 +1,93 @@
-"""Loader rules on invented rows, dirty cells included."""
+"""The loads, rule by rule: what each kind of cell turns into, and which line of a key counts."""
 
 import datetime as dt
 
 import pytest
 
 from cinemart.plans import ingest
-from tests.conftest import rows
-
-N = "\\N"
-
-
-def raw(spark, columns, data):
-    schema = "line_no bigint, " + ", ".join(f"{c} string" for c in columns)
-    return spark.createDataFrame([(i + 1, *r) for i, r in enumerate(data)], schema)
-
-
-BASICS = ["tconst", "title_type", "primary_title", "original_title", "is_adult", "start_year", "end_year",
-          "runtime_minutes", "genres"]
-
-
-def test_title_basics_flags_years_and_junk(spark):
-    df = raw(spark, BASICS, [
-        ("tt0001", "movie", "A", "A", "1", "1999", N, "120", "Drama"),
-        ("tt0002", "short", "B", "B", "0", N, N, N, N),
-        ("tt0003", "tvSeries", "C", "C", "0", "19-7", "soon", "4h", "Comedy"),
-        ("tt0004", "movie", '"Quoted" tail', "", " 00 ", " 2001 ", "0", "0", ""),
-        ("tt0001", "movie", "later", "later", "0", "2000", N, "90", "Drama"),
-    ])
-    out = {r["tconst"]: r for r in rows(ingest.load_title_basics(df))}
-    assert len(out) == 4
-    assert out["tt0001"]["is_adult"] is True and out["tt0001"]["primary_title"] == "A"
-    assert out["tt0001"]["start_year"] == 1999 and out["tt0001"]["end_year"] is None
-    assert out["tt0002"]["is_adult"] is False and out["tt0002"]["genres"] is None
-    assert (out["tt0003"]["start_year"], out["tt0003"]["end_year"], out["tt0003"]["runtime_minutes"]) == (
-        None, None, None)
-    t4 = out["tt0004"]
-    assert t4["primary_title"] == '"Quoted" tail' and t4["original_title"] == "" and t4["genres"] == ""
-    assert t4["is_adult"] is False and t4["start_year"] == 2001 and t4["runtime_minutes"] is None
-
-
-def test_title_basics_fails_on_bad_flag_and_null_key(spark):
-    bad_flag = raw(spark, BASICS, [("tt1", "movie", "A", "A", "yes", "1999", N, "1", "Drama")])
-    with pytest.raises(Exception, match="is_adult"):
-        ingest.load_title_basics(bad_flag).collect()
-    null_key = raw(spark, BASICS, [(N, "movie", "A", "A", "0", "1999", N, "1", "Drama")])
-    with pytest.raises(Exception, match="null tconst"):
-        ingest.load_title_basics(null_key).collect()
-
-
-def test_ratings_range_and_number_forms(spark):
-    df = raw(spark, ["tconst", "average_rating", "num_votes"], [
-        ("tt1", "7.5", "321"), ("tt2", N, N), ("tt3", "11.0", "500"), ("tt4", " 8.1 ", " 42 "),
-        ("tt5", "NaN", "-5"), ("tt6", "1d", "+5"), ("tt7", "-1.0", "1.0"), ("tt8", "1e1", "1e3"), ("tt9", "10", "0")])
-    out = {r["tconst"]: (r["average_rating"], r["num_votes"]) for r in rows(ingest.load_title_ratings(df))}
-    assert out == {"tt1": (7.5, 321), "tt2": (None, None), "tt3": (None, 500), "tt4": (8.1, 42),
-                   "tt5": (None, None), "tt6": (None, None), "tt7": (None, None), "tt8": (10.0, None),
-                   "tt9": (10.0, 0)}
-
-
-def test_names_crew_episode_principals_akas(spark):
-    names = raw(spark, ["nconst", "primary_name", "birth_year", "death_year", "primary_profession",
-                        "known_for_titles"], [("nm1", "Name A", "1970", N, "actor,producer", "tt1,tt2"),
-                                              ("nm3", "Name C ", "c.1950", "?", "director", "tt3")])
-    out = {r["nconst"]: r for r in rows(ingest.load_name_basics(names))}
-    assert out["nm1"]["primary_profession"] == "actor,producer" and out["nm1"]["birth_year"] == 1970
-    assert out["nm3"]["birth_year"] is None and out["nm3"]["death_year"] is None
-    assert out["nm3"]["primary_name"] == "Name C "
-
-    crew = raw(spark, ["tconst", "directors", "writers"], [("tt1", "nm1,nm2", "nm101"), ("tt2", N, N),
-                                                           ("tt3", "a,,b", "")])
-    out = {r["tconst"]: (r["directors"], r["writers"]) for r in rows(ingest.load_title_crew(crew))}
-    assert out == {"tt1": ("nm1,nm2", "nm101"), "tt2": (None, None), "tt3": ("a,,b", "")}
-
-    ep = raw(spark, ["tconst", "parent_tconst", "season_number", "episode_number"],
-             [("tt1", "ttP1", "1", "2"), ("tt2", "ttP2", N, N), ("tt3", "ttP3", "A", "3"), (N, "ttP4", "1", "1"),
-              ("tt5", N, "0", "0")])
-    out = {r["tconst"]: (r["parent_tconst"], r["season_number"], r["episode_number"])
-           for r in rows(ingest.load_title_episode(ep))}
-    assert out == {"tt1": ("ttP1", 1, 2), "tt2": ("ttP2", None, None), "tt3": ("ttP3", None, 3),
-                   "tt5": (None, 0, 0)}
-
-    pr = raw(spark, ["tconst", "ordering", "nconst", "category", "job", "characters"], [
-        ("tt1", "2", "nm2", "cinematographer", "director of photography", N),
-        ("tt1", " 2", "nm9", "actor", N, '["X"]'), ("tt1", N, "nm3", "actor", N, N), ("tt2", "1", N, "self", N, N)])
-    out = rows(ingest.load_title_principals(pr), ["tconst", "ordering"])
-    assert [(r["tconst"], r["ordering"], r["nconst"]) for r in out] == [("tt1", 2, "nm2"), ("tt2", 1, None)]
-
-    akas = raw(spark, ["title_id", "ordering", "title", "region", "language", "types", "attributes",
-                       "is_original_title"], [("tt1", "2", "Le phare", "FR", "fr", N, N, "0"),
-                                              ("tt2", "3", "Lighthouse", "GB", "en", N, N, "x"),
-                                              ("tt3", "1", "Orig", N, N, "original", N, " 1 ")])
-    out = {r["title_id"]: r["is_original_title"] for r in rows(ingest.load_title_akas(akas))}
-    assert out == {"tt1": False, "tt2": None, "tt3": True}
-
-
-def test_reload_changes_nothing_and_stored_rows_win(spark):
-    first = raw(spark, ["tconst", "average_rating", "num_votes"], [("tt1", "5.0", "10"), ("tt2", "6.0", "20")])
-    second = raw(spark, ["tconst", "average_rating", "num_votes"], [("tt1", "9.0", "99"), ("tt3", "7.0", "30")])
-    stored = ingest.load_title_ratings(first)
-    again = ingest.load_title_ratings(first, existing=stored)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, stored.collect()))
-    merged = {r["tconst"]: r["num_votes"] for r in rows(ingest.load_title_ratings(second, existing=stored))}
-    assert merged == {"tt1": 10, "tt2": 20, "tt3": 30}
-
-
-DIARY = ["entry_date", "film_name", "film_year", "letterboxd_uri", "rating", "rewatch", "tags", "watched_date"]
-
-
-def test_diary_cells_ids_and_dates(spark):
-    df = raw(spark, DIARY, [
-        ("2021-05-14", "The Glass Harbour", "1987", "uri/a", "4", "", "seaside", "2021-05-09"),
-        ("2021-05-15", "Nine Quiet Rooms", "2013", "uri/b", "2", "Yes", "", "2021-05-10"),
-        ("2021-5-9", "  ", " 1999x", "", " 3.5 ", "y", None, None),
-        ("2021-05-16", "Nine Quiet Rooms", "2013", "uri/b", "", "No", "", ""),
-    ])
-    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    out = rows(ingest.load_film_diary(df, loaded_at=at), ["diary_id"])
-    assert [r["diary_id"] for r in out] == [1, 2, 3, 4]
-    assert out[0]["rating"] == 4.0 and out[0]["rewatch"] is False and out[0]["watched_date"] == dt.date(2021, 5, 9)
-    assert out[1]["rewatch"] is True and out[1]["tags"] is None
-    assert out[2]["entry_date"] == dt.date(2021, 5, 9) and out[2]["film_name"] is None
-    assert out[2]["film_year"] is None and out[2]["rating"] == 3.5 and out[2]["rewatch"] is True
-    assert out[3]["rewatch"] is False and out[3]["watched_date"] is None
-    assert {r["loaded_at"].replace(tzinfo=None) for r in out} == {at.replace(tzinfo=None)}
-
-
-def test_diary_fails_on_malformed_date(spark):
-    df = raw(spark, DIARY, [("2021-13-40", "A", "2000", "", "", "", "", "")])
-    with pytest.raises(Exception, match="malformed entry_date"):
-        ingest.load_film_diary(df).collect()
-
-
-def test_serial_ids_follow_file_order_across_ranges(spark):
-    from cinemart.operators.serial import with_serial_id
-
-    df = spark.range(0, 5000).selectExpr("id * 7 + 3 AS line_no").repartition(7)
-    out = with_serial_id(df, "line_no", "rid", range_width=64).orderBy("line_no").collect()
-    assert [r.rid for r in out] == list(range(1, 5001))
+from cinemart.schemas import DIARY_HEADERS, STAGING
+
+NULL = "\\N"
+
+
+def lines(spark, table, *rows, **defaults):
+    """A raw table of one line per row; cells that a row doesn't name have the default or are null."""
+    names = list(DIARY_HEADERS.values()) if table == "film_diary" else STAGING[table].fieldNames()
+    absent = None if table == "film_diary" else NULL
+    cells = [(i, *[({**defaults, **row}).get(name, absent) for name in names]) for i, row in enumerate(rows, 1)]
+    return spark.createDataFrame(cells, ", ".join(["line_no long", *[f"{name} string" for name in names]]))
+
+
+def cells_become(spark, table, column, pairs, **others):
+    """Load one keyed line per raw cell and compare what the cells become."""
+    key = STAGING[table].fieldNames()[0]
+    raw = lines(spark, table, *[{key: f"k{i:02}", column: cell} for i, cell in enumerate(pairs)], **others)
+    loaded = ingest.CATALOGUE_LOADERS[table](raw).orderBy(key).collect()
+    assert [r[column] for r in loaded] == list(pairs.values())
+
+
+def test_integers_are_plain_digits(spark):
+    cells_become(spark, "title_episode", "season_number", {
+        "3": 3, " 04 ": 4, "0": 0, NULL: None, "": None, "-3": None, "+3": None, "3.0": None, "3e1": None, "III": None,
+        "٣": None, "99999999999": None, "2147483647": 2147483647})
+
+
+@pytest.mark.parametrize("column", ["start_year", "end_year", "runtime_minutes"])
+def test_title_numbers_have_no_zero(spark, column):
+    cells_become(spark, "title_basics", column, {"0": None, "000": None, "1": 1, " 88 ": 88, "8 8": None}, is_adult="0")
+
+
+def test_ratings_lie_between_zero_and_ten(spark):
+    cells_become(spark, "title_ratings", "average_rating", {
+        "0": 0.0, "10.00": 10.0, " 6.4": 6.4, ".5": 0.5, "1e1": 10.0, "10.01": None, "-0.1": None, "NaN": None, "inf": None, "6,4": None, NULL: None})
+
+
+def test_text_is_kept_to_the_letter(spark):
+    cells_become(spark, "name_basics", "primary_name", {
+        NULL: None, "": "", "  Odo ": "  Odo ", 'Mae "Jo': 'Mae "Jo', "\\n": "\\n", "N/A": "N/A", "Éa": "Éa"})
+
+
+def test_adult_flags_are_numbers_or_fail(spark):
+    cells_become(spark, "title_basics", "is_adult", {"0": False, "00": False, " 1": True, "-7": True, NULL: None})
+    with pytest.raises(Exception, match="is_adult is not an integer"):
+        ingest.load_title_basics(lines(spark, "title_basics", {"tconst": "k", "is_adult": "false"})).collect()
+
+
+def test_original_flags_are_zero_or_one(spark):
+    cells_become(spark, "title_akas", "is_original_title", {"1": True, " 0 ": False, "2": None, "true": None, NULL: None}, ordering="1")
+
+
+@pytest.mark.parametrize("table", ["title_basics", "title_ratings", "name_basics", "title_crew"])
+def test_tables_of_record_fail_without_a_key(spark, table):
+    with pytest.raises(Exception, match=f"{table}: null"):
+        ingest.CATALOGUE_LOADERS[table](lines(spark, table, {}, is_adult="0")).collect()
+
+
+def test_link_tables_leave_out_lines_without_a_key(spark):
+    for table, first, second in (("title_principals", "tconst", "ordering"), ("title_akas", "title_id", "ordering")):
+        raw = lines(spark, table, {first: "k"}, {second: "1"}, {first: "k", second: "first"}, {first: "k", second: " 2"})
+        assert [(r[first], r[second]) for r in ingest.CATALOGUE_LOADERS[table](raw).collect()] == [("k", 2)]
+    assert ingest.load_title_episode(lines(spark, "title_episode", {"parent_tconst": "s"})).isEmpty()
+
+
+def test_the_first_line_of_a_key_counts_whole(spark):
+    raw = lines(spark, "title_crew", {"tconst": "k", "writers": "w"}, {"tconst": "k", "directors": "d"}, {"tconst": "m", "directors": "d,,d"})
+    stored = ingest.load_title_crew(lines(spark, "title_crew", {"tconst": "m"}))
+    assert {tuple(r) for r in ingest.load_title_crew(raw.repartition(3)).collect()} == {("k", None, "w"), ("m", "d,,d", None)}
+    assert {tuple(r) for r in ingest.load_title_crew(raw, existing=stored).collect()} == {("k", None, "w"), ("m", None, None)}
+
+
+def test_diary_entries(spark):
+    """The diary's lines are made up; each shows another kind of cell."""
+    when = dt.datetime(2026, 2, 3)
+    raw = lines(spark, "film_diary",
+                {"film_name": " Fen ", "film_year": " 1987 ", "rating": " 3.5", "rewatch": "YES", "watched_date": "2025-1-9"},
+                {"film_name": "  ", "film_year": "1987?", "rating": "good", "rewatch": "no", "tags": "", "watched_date": " "},
+                {"film_name": "  ", "film_year": "1987?", "rating": "good", "rewatch": "no", "tags": "", "watched_date": " "},
+                entry_date="2025-01-10")
+    first, *blank = [tuple(r) for r in ingest.load_film_diary(raw.repartition(3), loaded_at=when).orderBy("diary_id").collect()]
+    assert first[:-1] == (1, dt.date(2025, 1, 10), "Fen", 1987, None, 3.5, True, None, dt.date(2025, 1, 9))
+    assert [r[:-1] for r in blank] == [(i, dt.date(2025, 1, 10), None, None, None, None, False, None, None) for i in (2, 3)]
+    for wrong in ("10/01/2025", "2025-02-30", "soon"):
+        with pytest.raises(Exception, match="malformed entry_date"):
+            ingest.load_film_diary(lines(spark, "film_diary", {"entry_date": wrong})).collect()

@@ -52,12 +52,13 @@ def credits_mart(spark, data):
 
 
 def test_filmography_exact_member_only(spark):
-    m2 = credits_mart(spark, [("tt1", "Yojimbo", 1961, "Akira K", "Toshiro Mifune, Tatsuya Nakadai", None, None,
-                               None),
-                              ("tt2", "Other", 1970, None, "Toshiro Mifune Jr.", None, None, None)])
-    out = rows(search.filmography(m2, "actor", " toshiro mifune "))
-    assert [r["tconst"] for r in out] == ["tt1"] and out[0]["dop"] == ""
-    assert rows(search.filmography(m2, "actor", "Mifune, Toshiro")) == []
+    """The people are made up."""
+    m2 = credits_mart(spark, [("tt1", "Salt", 2004, None, "Ines Quay", None, None, None),
+                              ("tt2", "Peat", 2011, "Ines Quay", "Ora Fenn, Ines Quay III", None, None, None),
+                              ("tt3", "Silt", 2015, None, "Ora Fenn, Ines Quay", None, None, None)])
+    out = rows(search.filmography(m2, "actor", " INES quay "))
+    assert {r["tconst"] for r in out} == {"tt1", "tt3"} and out[0]["dop"] == ""
+    assert rows(search.filmography(m2, "actor", "Ora Fenn, Ines Quay")) == []
 
 
 def test_recommend_genre_tokens_and_seed(spark):
