@@ -157,14 +157,19 @@ class StoredCatalogue:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def _read(self, table: str) -> DataFrame:
-        return read_snapshot(self.spark, f"{self.folder}/{table}")
+    def has(self, table: str) -> bool:
+        """Whether a staging table or a mart is stored."""
+        return current_folder(self.spark, f"{self.folder}/{MART_NAMES.get(table, table)}") is not None
+
+    @property
+    def optional_ratings(self) -> DataFrame | None:
+        return self.staging("title_ratings") if self.has("title_ratings") else None
 
     def staging(self, table: str) -> DataFrame:
-        return self._read(table)
+        return read_snapshot(self.spark, f"{self.folder}/{table}")
 
     def mart(self, name: str) -> DataFrame:
-        return self._read(MART_NAMES[name])
+        return self.staging(MART_NAMES[name])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in MART_NAMES:

@@ -12,27 +12,40 @@ import logging
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemart.catalogue import Catalogue
+from cinemart.catalogue import Catalogue, StoredCatalogue
 from cinemart.operators.lookups import lookup
 from cinemart.plans import audits, collaborations, dashboards, diary_reports, ingest, landing, marts, match_reports
 from cinemart.plans import quality, search, validation, viewing
 from cinemart.plans.quality import require_rows, required_inputs
-from cinemart.plans.refresh import SORTED_BY, load_into, update_ratings
+from cinemart.plans.refresh import SORTED_BY, load_into, refresh_all, update_ratings
 from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES
 from cinemart.session import ensure_checkpoint_dir, new_work_dir
 from cinemart.sources.raw import read_raw_table
-from cinemart.sources.tables import read_snapshot, write_snapshot
+from cinemart.sources.tables import read_snapshot, table_exists, write_snapshot
 
 log = logging.getLogger(__name__)
 
 
-def _cat(spark: SparkSession, root: str) -> Catalogue:
-    return Catalogue(spark, root)
+def _cat(spark: SparkSession, root: str, materialize: bool = False) -> Catalogue | StoredCatalogue:
+    """The tables and marts of ``root``: as a refresh stored them there, or built from the dumps landed there."""
+    if table_exists(spark, f"{root.rstrip('/')}/{MART_NAMES['titles_enriched']}"):
+        return StoredCatalogue(spark, root)
+    return Catalogue(spark, root, materialize=materialize)
 
 
-def _shared(spark: SparkSession, root: str) -> Catalogue:
+def _shared(spark: SparkSession, root: str) -> Catalogue | StoredCatalogue:
     """For jobs that build several marts: staging tables are loaded once."""
-    return Catalogue(spark, root, materialize=True)
+    return _cat(spark, root, materialize=True)
+
+
+def _warehouse(spark: SparkSession, root: str) -> StoredCatalogue:
+    """For jobs about all stored tables: those of ``root``, or of a refresh from its dumps."""
+    found = _cat(spark, root)
+    if isinstance(found, StoredCatalogue):
+        return found
+    folder = new_work_dir(spark, "warehouse")
+    refresh_all(spark, root, folder)
+    return StoredCatalogue(spark, folder)
 
 
 def land_published_files(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -141,12 +154,13 @@ def title_rating_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Validation reports.
+CATALOGUE_MARTS = ("titles_enriched", "movie_credits", "director_credits", "episode_credits", "series_people_rollup",
+                   "episode_enriched", "series_akas")
+
+
 def mart_freshness(spark: SparkSession, root: str) -> DataFrame:
-    c = _shared(spark, root)
-    marts = {MART_NAMES[m]: c.mart(m) for m in (
-        "titles_enriched", "movie_credits", "director_credits", "episode_credits", "series_people_rollup",
-        "episode_enriched", "series_akas")}
-    return validation.mart_freshness(marts)
+    c = _warehouse(spark, root)
+    return validation.mart_freshness({MART_NAMES[m]: c.mart(m) for m in CATALOGUE_MARTS})
 
 
 def rated_share(spark, root):
@@ -487,13 +501,13 @@ def coverage_ratios(spark, root):
 
 
 def saved_segments(spark, root):
-    c = _shared(spark, root)
+    c = _warehouse(spark, root)
     marts = {m: c.mart(m) for m in MART_NAMES}
     return dashboards.segment_sizes(marts)
 
 
 # Data quality.
-def _staging(c: Catalogue, with_diary: bool = True) -> dict[str, DataFrame | None]:
+def _staging(c: Catalogue | StoredCatalogue, with_diary: bool = True) -> dict[str, DataFrame | None]:
     """Staging tables by name; None where the input hasn't landed."""
     names = list(CATALOGUE_TABLES) + (["letterboxd_diary"] if with_diary else [])
     return {n: c.staging(n) if c.has(n) else None for n in names}
@@ -504,11 +518,9 @@ def check_sources(spark, root):
 
 
 def check_row_counts(spark, root, min_rows: int = 1, overrides: dict[str, int] | None = None):
-    c = _shared(spark, root)
+    c = _warehouse(spark, root)
     tables = _staging(c, with_diary=False)
-    for m in ("titles_enriched", "movie_credits", "director_credits", "episode_credits", "series_people_rollup",
-              "episode_enriched", "series_akas"):
-        tables[MART_NAMES[m]] = c.mart(m) if all(map(c.has, required_inputs(m))) else None
+    tables |= {MART_NAMES[m]: c.mart(m) if c.has(m) else None for m in CATALOGUE_MARTS}
     return quality.assert_counts_ok(quality.check_row_counts(spark, tables, min_rows, overrides))
 
 
@@ -518,7 +530,7 @@ def profile_staging(spark, root, log_samples: bool = True):
 
 
 def profile_marts(spark, root):
-    c = _shared(spark, root)
+    c = _warehouse(spark, root)
     return quality.profile_marts({m: c.mart(m) for m in MART_NAMES})
 
 
@@ -526,7 +538,7 @@ def profile_marts(spark, root):
 def mart_search_documents(spark, root):
     from cinemart.plans import exports
 
-    c = _shared(spark, root)
+    c = _warehouse(spark, root)
     return exports.mart_documents({m: c.mart(m) for m in MART_NAMES})
 
 
@@ -590,8 +602,6 @@ def dump_load_dry_run(spark, root):
 def refresh_all_marts(spark, root, out_root: str | None = None):
     """Load, rebuild and count everything into ``out_root`` (a fresh folder
     under the shared checkpoint folder by default)."""
-    from cinemart.plans.refresh import refresh_all
-
     return refresh_all(spark, root, out_root or new_work_dir(spark, "refresh"))
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cinemart.operators.aggregates import stack
 from cinemart.operators.ordering import top_k
+from cinemart.plans import match_reports
 
 log = logging.getLogger(__name__)
 
@@ -148,51 +150,68 @@ def profile_staging(spark: SparkSession, staging: dict[str, DataFrame], log_samp
     return out
 
 
-def _check_rows(mart: str, df: DataFrame) -> DataFrame:
-    """Long-form checks of one mart: (check, key, value)."""
-    def counts(check: str, cond) -> DataFrame:
-        return df.agg(F.count_if(cond).cast("long").alias("value")).select(
-            F.lit(check).alias("check"), F.lit(None).cast("string").alias("key"), "value")
-
-    def per(check: str, col: str) -> DataFrame:
-        return df.groupBy(col).agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit(check).alias("check"), F.col(col).cast("string").alias("key"), "value")
-
-    def distinct(check: str, col: str) -> DataFrame:
-        return df.agg(F.count_distinct(col).alias("value")).select(
-            F.lit(check).alias("check"), F.lit(None).cast("string").alias("key"), "value")
-
-    total = df.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("row_count").alias("check"), F.lit(None).cast("string").alias("key"), "value")
-    extra: list[DataFrame] = []
-    if mart == "titles_enriched":
-        extra = [counts("rated_rows", F.col("average_rating").isNotNull()), per("rows_per_era", "era"),
-                 per("rows_per_bucket", "rating_bucket")]
-    elif mart == "movie_credits":
-        extra = [counts(f"with_{r}", F.col(f"{r}_nconsts").isNotNull())
-                 for r in ("directors", "actors", "dop", "editor", "composer")]
-    elif mart == "director_credits":
-        extra = [counts("with_dop", F.col("dop_nconst").isNotNull())]
-    elif mart == "episode_credits":
-        extra = [distinct("distinct_series", "series_tconst"), distinct("distinct_episodes", "episode_tconst")]
-    elif mart == "series_people_rollup":
-        extra = [distinct("distinct_series", "series_tconst")]
-    elif mart == "episode_enriched":
-        extra = [counts("rated_rows", F.col("average_rating").isNotNull())]
-    elif mart == "series_akas":
-        extra = [distinct("distinct_regions", "region")]
-    elif mart == "movie_matches":
-        extra = [counts("matched_rows", F.col("matched_tconst").isNotNull())]
-    out = total
-    for e in extra:
-        out = out.unionByName(e)
-    return out.select(F.lit(mart).alias("mart"), "check", "key", "value")
+def _filled(role: str) -> Column:
+    return F.count(F.nullif(F.col(f"{role}_nconsts"), F.lit("")))
+
+
+#: Per mart, what is counted besides its rows.
+MART_COUNTS = {
+    "titles_enriched": {"rated_rows": lambda: F.count("average_rating")},
+    "movie_credits": {f"with_{role}": partial(_filled, role) for role in ("directors", "actors", "dop", "editor", "composer")},
+    "director_credits": {"with_dop": lambda: F.count("dop_nconst")},
+    "episode_credits": {"distinct_series": lambda: F.count_distinct("series_tconst"),
+                        "distinct_episodes": lambda: F.count_distinct("episode_tconst")},
+    "series_people_rollup": {"distinct_series": lambda: F.count_distinct("series_tconst")},
+    "episode_enriched": {"rated_rows": lambda: F.count("average_rating")},
+    "series_akas": {"distinct_regions": lambda: F.count_distinct("region")},
+    "movie_matches": {"matched_rows": lambda: F.count("matched_tconst")},
+}
+
+#: Columns by which a mart's rows are counted as well.
+MART_GROUPS = {"titles_enriched": {"rows_per_era": "era", "rows_per_bucket": "rating_bucket"}}
+
+#: Samples of a mart: how many rows, in which order (a minus for descending), and a condition.
+MART_SAMPLES = {
+    "titles_enriched": [(5, ["-num_votes", "tconst"], "true")],
+    "movie_credits": [(10, ["-num_votes", "-average_rating", "tconst"], "true")],
+    "director_credits": [(10, ["-movie_count", "-total_votes", "director_nconst", "dop_nconst"], "true")],
+    "episode_credits": [(10, ["season_number", "episode_number", "episode_tconst", "person_nconst", "credit_type"], "true")],
+    "series_people_rollup": [(10, ["-episode_count", "-season_count", "series_tconst", "person_nconst"], "true")],
+    "episode_enriched": [(10, ["season_number", "episode_number", "episode_tconst"], "true")],
+    "series_akas": [(10, ["-aka_count", "episode_tconst", "region", "language"], "true")],
+    "diary_rollup": [(10, ["-films_logged", "metric_key"], "metric_type = 'tag'"), (6, ["-metric_key"], "metric_type = 'watched_month'")],
+}
+
+
+def _samples(mart: str, df: DataFrame) -> list[DataFrame]:
+    """The rows of each sample as JSON objects."""
+    if mart == "movie_matches":
+        return [match_reports.unmatched(df, 10).select(F.to_json(F.struct("*")).alias("row"))]
+    return [
+        top_k(df.where(condition), [F.desc_nulls_last(c[1:]) if c[0] == "-" else F.asc_nulls_last(c) for c in order], n)
+        .select(F.to_json(F.struct(*[c for c in df.columns if c != "last_refreshed_at"])).alias("row"))
+        for n, order, condition in MART_SAMPLES[mart]
+    ]
+
+
+def profile_mart(mart: str, df: DataFrame) -> DataFrame:
+    """``mart, check, key, value``: counts of a mart, rows per group under the group's key, and sample
+    rows under the key of their JSON text with their rank as value."""
+    measures = {"row_count": F.count(F.lit(1))} | {name: measure() for name, measure in MART_COUNTS.get(mart, {}).items()}
+    totals = df.agg(*[m.cast("long").alias(name) for name, m in measures.items()])
+    no_key = F.lit(None).cast("string")
+    parts = [totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check"), no_key.alias("key"), F.col(name).alias("value")) for name in measures])))]
+    for check, column in MART_GROUPS.get(mart, {}).items():
+        parts.append(df.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("value"))
+                     .select(F.lit(check).alias("check"), "key", "value"))
+    for sample in _samples(mart, df):
+        # At most ten rows, already in order.
+        ranked = sample.agg(F.collect_list("row").alias("rows")).select(F.posexplode("rows").alias("rank", "key"))
+        parts.append(ranked.select(F.lit("sample").alias("check"), "key", (F.col("rank") + 1).cast("long").alias("value")))
+    return stack(parts).select(F.lit(mart).alias("mart"), "check", "key", "value")
 
 
 def profile_marts(marts: dict[str, DataFrame]) -> DataFrame:
-    """Row count and the mart-specific coverage checks, one row per check value."""
-    out = None
-    for name, df in marts.items():
-        part = _check_rows(name, df)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """The profiles of several marts."""
+    return stack([profile_mart(name, df) for name, df in marts.items()])

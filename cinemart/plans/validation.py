@@ -14,11 +14,6 @@ from cinemart.functions.numeric import pct, round_half_up
 from cinemart.operators.aggregates import rows_of_top_group
 from cinemart.operators.ordering import top_k
 
-CATALOGUE_MARTS = [
-    "mart_titles_enriched", "mart_movie_credits", "mart_director_credits", "mart_episode_credits",
-    "mart_series_people_rollup", "mart_episode_enriched", "mart_series_akas",
-]
-
 
 def mart_freshness(marts: dict[str, DataFrame]) -> DataFrame:
     """Row count and latest refresh per mart, by name."""
