@@ -3,24 +3,31 @@
 Pages of one host are made from the same templates. Each page's tree of blocks is aligned
 with that of one reference page of its host by simple tree matching. Blocks of the
 reference that read the same on nearly all pages belong to the template; slots whose text
-varies hold the content. What varies and still isn't content (adverts, reader comments,
-related links) is told by its element or by the words of its class, id and role.
+varies hold the content. A heading that recurs above varying text is content too. What varies
+and still isn't content (adverts, reader comments, related links) is told by its element or by
+the words of its class, id and role.
+
+Templates are learned from outlines, in which a checksum stands for each block's text, so whole
+pages are only moved to meet the template of their host.
 """
 
 from __future__ import annotations
 
 import html as entities
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, groupby, islice
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cinemart.session import ensure_checkpoint_dir
+from cinemart.session import new_work_dir
 
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
@@ -38,12 +45,18 @@ APART_WORDS = frozenset(
     "newsletter notice notices notification pager pagination popup promo promotion recommended related replies reply responses "
     "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Of these, words that an article's own parts may well carry. They count outside of articles only.
+ORDINARY_WORDS = frozenset(
+    "alert announcement banner complementary discussion menu notice notices notification related replies reply response "
+    "responses search social widget widgets".split()
+)
 #: Open elements that the start of another one ends.
 _ENDED = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}, "td": {"td", "th"}, "th": {"td", "th"},
     "tbody": {"td", "th", "tr", "thead", "tbody"}, "tfoot": {"td", "th", "tr", "thead", "tbody"},
 }
 _MAX_DEPTH = 60
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _markup = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _attributes = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.I)
@@ -53,7 +66,7 @@ _name_parts = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 class Block:
     """A block element: its tag and its pieces of text and inner blocks in page order."""
 
-    __slots__ = ("tag", "apart", "items")
+    __slots__ = ("tag", "apart", "items", "shape", "size")
 
     def __init__(self, tag: str, apart: bool = False):
         self.tag, self.apart, self.items = tag, apart, []
@@ -64,6 +77,13 @@ class Block:
     def own_text(self) -> str:
         return "\n".join(filter(None, (clean(x) for x in self.items if isinstance(x, str))))
 
+    def measured(self) -> Block:
+        """Note how many blocks it holds and a shape that only equal trees of tags share."""
+        inner = [block.measured() for block in self.inner()]
+        self.size = 1 + sum(block.size for block in inner)
+        self.shape = hash((self.tag, *(block.shape for block in inner)))
+        return self
+
 
 def clean(text: str) -> str:
     return " ".join(text.split())
@@ -81,8 +101,9 @@ def _is_apart(tag: str, attributes: str, inside_article: bool) -> bool:
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
                 return True
-        elif not APART_WORDS.isdisjoint(part.lower() for part in _name_parts(value)):
-            return True
+        elif words := APART_WORDS.intersection(part.lower() for part in _name_parts(value)):
+            if not inside_article or words - ORDINARY_WORDS:
+                return True
     return False
 
 
@@ -153,35 +174,71 @@ def parse(page: str) -> Block:
     return root
 
 
-def content_root(root: Block) -> list[Block]:
-    """The page's article or main elements if it has any, else the whole page."""
-    found, waiting = [], [root]
+def _letters(block: Block) -> int:
+    return sum(len(clean(x)) if isinstance(x, str) else _letters(x) for x in block.items)
+
+
+def content(page: str | None) -> Block:
+    """The page's article and main elements if these hold most of its text, else the whole page."""
+    root, top = parse(page or ""), Block("top")
+    waiting = [root]
     while waiting:
         block = waiting.pop()
         if block.tag in ("article", "main"):
-            found.append(block)
+            top.items.append(block)
         else:
             waiting += reversed(block.inner())
-    return found or [root]
+    if 2 * _letters(top) < _letters(root) or not top.items:
+        top.items = [root]
+    return top.measured()
+
+
+def checksum(text: str) -> int:
+    """A number that stands for a block's text; 0 for no text."""
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) if text else 0
+
+
+def outline(block: Block) -> list:
+    """Tag and checksum of a block, followed by the outlines of its inner blocks."""
+    return [block.tag, checksum(block.own_text()), *map(outline, block.inner())]
+
+
+def _runs(blocks: list[Block]) -> list[list[Block]]:
+    """Neighbouring blocks of one shape taken together."""
+    return [list(run) for _, run in groupby(blocks, key=lambda block: block.shape)]
 
 
 def match_trees(a: Block, b: Block) -> list[tuple[Block, Block]]:
-    """Simple tree matching: the most blocks of both trees paired with equal tags, in order and level by level."""
+    """Simple tree matching: the most blocks of both trees paired with equal tags, in order and level by level.
+
+    Blocks of equal shape at the start and the end of both are paired at once, as no other
+    choice could pair more. Between them, runs of blocks of one shape are matched as wholes, so
+    that long lists of paragraphs take no longer than there are changes in them.
+    """
     if a.tag != b.tag:
         return []
-    left, right = a.inner(), b.inner()
-    if not left or not right:
-        return [(a, b)]
-    inner: dict[tuple[int, int], list] = {}
+    pairs, left, right = [(a, b)], a.inner(), b.inner()
+    shared = 0
+    while shared < min(len(left), len(right)) and left[shared].shape == right[shared].shape:
+        shared += 1
+    ending = 0
+    while ending < min(len(left), len(right)) - shared and left[-1 - ending].shape == right[-1 - ending].shape:
+        ending += 1
+    for x, y in [*zip(left[:shared], right), *zip(left[len(left) - ending :], right[len(right) - ending :])]:
+        pairs += match_trees(x, y)
+    left, right = _runs(left[shared : len(left) - ending]), _runs(right[shared : len(right) - ending])
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    first: dict[tuple[int, int], list] = {}  # what the first blocks of two runs have in common, found once
     for i, x in enumerate(left):
         for j, y in enumerate(right):
             both = 0
-            if x.tag == y.tag:
-                inner[i, j] = match_trees(x, y)
-                both = len(inner[i, j])
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + both)
-    pairs, i, j = [(a, b)], len(left), len(right)
+            if x[0].shape == y[0].shape:
+                both = x[0].size
+            elif x[0].tag == y[0].tag:
+                first[i, j] = match_trees(x[0], y[0])
+                both = len(first[i, j])
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + both * min(len(x), len(y)))
+    i, j = len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -189,63 +246,73 @@ def match_trees(a: Block, b: Block) -> list[tuple[Block, Block]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs += inner[i, j]
+            known = first.get((i, j), [])
+            pairs += known
+            for x, y in islice(zip(left[i], right[j]), bool(known), None):
+                pairs += match_trees(x, y)
     return pairs
 
 
-@lru_cache(maxsize=64)
-def _reference(page: str) -> tuple[Block, dict[int, int], list[str]]:
-    """A reference page's content, the number of each block by identity, and the blocks' texts."""
-    top = Block("top")
-    top.items = content_root(parse(page))
-    blocks, waiting = [], [top]
-    while waiting:
-        block = waiting.pop()
-        blocks.append(block)
-        waiting += reversed(block.inner())
-    return top, {id(block): i for i, block in enumerate(blocks)}, [block.own_text() for block in blocks]
+def _tree(text: str) -> tuple[Block, dict[int, int], list[int]]:
+    """A page's tree from its outline, the number of each block by identity, and the blocks' checksums."""
+    numbers, sums = {}, []
+
+    def build(tag: str, own: int, *inner: list) -> Block:
+        block = Block(tag)
+        numbers[id(block)] = len(sums)
+        sums.append(own)
+        block.items = [build(*part) for part in inner]
+        return block
 
+    return build(*json.loads(text)).measured(), numbers, sums
 
-def _content(page: str | None) -> Block:
-    top = Block("top")
-    top.items = content_root(parse(page or ""))
-    return top
+
+#: The trees of reference pages, which many pages are matched with.
+_reference = lru_cache(maxsize=256)(_tree)
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per host and block of its reference page: pages aligned with it, and those with the same text."""
     aligned, same = Counter(), Counter()
     for batch in batches:
-        for host, page, reference in zip(batch["_host"], batch["html"], batch["_reference"]):
-            top, numbers, texts = _reference(reference)
-            pairs = [(numbers[id(b)], a.own_text()) for a, b in match_trees(_content(page), top)]
-            equal = [n for n, text in pairs if text and text == texts[n]]
-            if len(equal) == sum(map(bool, texts)):
+        for host, page, reference in zip(batch["_host"], batch["_outline"], batch["_reference"]):
+            if page == reference:
                 continue  # a copy of the reference says nothing about the template
+            top, numbers, sums = _reference(reference)
+            own, own_numbers, own_sums = _tree(page)
+            pairs = [(numbers[id(b)], own_sums[own_numbers[id(a)]]) for a, b in match_trees(own, top)]
             aligned.update((host, n) for n, text in pairs if text)
-            same.update((host, n) for n in equal)
+            same.update((host, n) for n, text in pairs if text and text == sums[n])
     rows = [(host, n, count, same[host, n]) for (host, n), count in aligned.items()]
     yield pd.DataFrame(rows, columns=["_host", "block", "pages", "same"])
 
 
 def page_text(page: str | None, reference: str | None = None, template: frozenset[int] = frozenset()) -> str:
-    """Text of a page, one block per line, without blocks that match the template."""
-    top, dropped = _content(page), set()
+    """Text of a page, one block per line, without blocks that match the template.
+
+    A heading of the template stays if text that isn't template follows in the same block.
+    """
+    top, dropped = content(page), set()
     if len(template):
-        other, numbers, texts = _reference(reference)
+        other, numbers, sums = _reference(reference)
         for a, b in match_trees(top, other):
             n = numbers[id(b)]
-            if n in template and a.own_text() == texts[n]:
+            if n in template and checksum(a.own_text()) == sums[n]:
                 dropped.add(id(a))
-    lines: list[str] = []
-    waiting: list = [top]
-    while waiting:
-        item = waiting.pop()
-        if isinstance(item, Block):
-            waiting += reversed([x for x in item.items if isinstance(x, Block) or id(item) not in dropped])
-        elif line := clean(item):
-            lines.append(line)
-    return "\n".join(lines)
+
+    def lines(block: Block, kept: bool) -> list[str]:
+        found: list[list[str]] = []  # the lines of each item that has any, last item first
+        for item in reversed(block.items):
+            part: list[str] = []
+            if isinstance(item, Block):
+                part = lines(item, item.tag in HEADINGS and bool(found))
+            elif kept or id(block) not in dropped:
+                part = list(filter(None, [clean(item)]))
+            if part:
+                found.append(part)
+        return list(chain.from_iterable(reversed(found)))
+
+    return "\n".join(lines(top, False))
 
 
 def url_host(url: Column) -> Column:
@@ -264,14 +331,25 @@ def with_main_text(pages: DataFrame, min_pages: int = 5, constant_percent: int =
     Columns of the same names are replaced; other columns, repeated rows and empty tables
     pass through.
     """
-    ensure_checkpoint_dir(pages.sparkSession)
+    spark = pages.sparkSession
+    work = new_work_dir(spark, "templates")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    @F.pandas_udf(StringType())
+    def outlined(html: pd.Series) -> pd.Series:
+        return html.map(lambda page: json.dumps(outline(content(page)), separators=(",", ":")))
+
     plain = pages.drop("text", "n_chars").withColumn("_host", url_host(F.col("url")))
-    usual = plain.agg(F.avg(F.char_length("html"))).first()[0] or 0.0
-    nearness = F.struct(F.abs(F.char_length("html") - usual), F.xxhash64("html"))
-    references = plain.where("html IS NOT NULL").groupBy("_host").agg(F.min_by("html", nearness).alias("_reference")).checkpoint()
+    filled = plain.where("html IS NOT NULL")
+    outlines = stored(filled.select("_host", F.char_length("html").alias("_length"), outlined("html").alias("_outline")), "outlines")
+    usual = outlines.agg(F.avg("_length")).first()[0] or 0.0
+    nearness = F.struct(F.abs(F.col("_length") - usual), F.xxhash64("_outline"))
+    references = stored(outlines.groupBy("_host").agg(F.min_by("_outline", nearness).alias("_reference")), "references")
     counted = (
-        plain.select("_host", "html")
-        .where("html IS NOT NULL")
+        outlines.select("_host", "_outline")
         .join(references, "_host")
         .mapInPandas(_votes, "_host string, block int, pages long, same long")
         .groupBy("_host", "block")
@@ -279,7 +357,7 @@ def with_main_text(pages: DataFrame, min_pages: int = 5, constant_percent: int =
     )
     constant = counted.where((F.col("pages") >= min_pages) & (100 * F.col("same") >= constant_percent * F.col("pages")))
     templates = constant.groupBy("_host").agg(F.collect_list("block").alias("_template"))  # blocks of one page
-    wrappers = references.join(templates, "_host").checkpoint()
+    wrappers = stored(references.join(templates, "_host"), "wrappers")
 
     @F.pandas_udf(StringType())
     def extract(html: pd.Series, reference: pd.Series, template: pd.Series) -> pd.Series:

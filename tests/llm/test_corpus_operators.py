@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -173,6 +174,39 @@ def test_template_and_marked_blocks_are_left_out(spark):
     assert main_text.with_main_text(pages.limit(0)).count() == 0
 
 
+def site(page, count=12):
+    """Pages of one host that differ in what ``{n}`` stands for."""
+    return [page.format(n=f"number {i}") for i in range(count)]
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"http://host.example/{i}", page) for i, page in enumerate(pages)]
+    found = main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_articles_keep_all_their_parts(spark):
+    """Headings that recur on every page, and classes that only look like those of notices."""
+    recipe = ("<ul><li>Home<li>About</ul><article><h1>Cake {n}</h1><h2>Ingredients</h2><p>Flour {n}</p><h2>Steps</h2><p>Bake {n}</p>"
+              '<section class="discussion"><p>Results {n}</p></section><p class="notice-period">Notice {n}</p>'
+              '<div class="comments">Yum {n}</div></article><p>All rights reserved</p>')
+    want = [f"Cake {n}\nIngredients\nFlour {n}\nSteps\nBake {n}\nResults {n}\nNotice {n}" for n in (f"number {i}" for i in range(12))]
+    assert texts_of(spark, site(recipe)) == want
+    story = "<div><p>" + "A long story of {n}. " * 9 + "</p></div><article><p>More to read {n}</p></article>"
+    assert all(text.startswith("A long story") for text in texts_of(spark, site(story, 3)))
+
+
+def test_long_pages_are_matched_in_little_time():
+    rng = np.random.default_rng(2)
+    tags = [np.where(rng.random(20_000) < 0.01, "h2", "p") for _ in range(2)]
+    pages = ["".join(f"<{tag}>{i}</{tag}>" for i, tag in enumerate(page)) for page in tags]
+    a, b = map(main_text.content, pages)
+    start = time.process_time()
+    pairs = main_text.match_trees(a, b)
+    assert time.process_time() - start < 10
+    assert len(pairs) > 10_000 and all(x.tag == y.tag for x, y in pairs)
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark):
     root = data_dir("sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")
