@@ -68,7 +68,9 @@ class PerfectHash:
     def _slot(self, h: int, shift: int) -> int:
         if shift < 0:
             return -1 - shift
-        return ((h >> 20) ^ (shift * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFF)) % self.size
+        # The product makes the distance of two keys depend on the shift, whatever the size is.
+        mixed = (h ^ shift * 0x9E3779B97F4A7C15) * 0xBF58476D1CE4E5B9 & 0xFFFFFFFFFFFFFFFF
+        return (mixed >> 20) % self.size
 
     def find(self, key: bytes) -> int:
         """The key's slot, or -1 if it is not a key."""
