@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 #: Tokens in an anchor; its inner substrings are pairs of tokens.
 K = 5
-_WORD = r"[^\x20\x09-\x0D]+"
 #: Thai to Lao, kana and Chinese characters, written without spaces: each is a token.
 _UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
-_WORD_OR_CHARACTER = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]+"
+_TOKEN = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
 _EDGE = "\n"
 
 
@@ -33,10 +32,7 @@ def anchors(text: Column) -> Column:
     Marks before the first and after the last token give short texts anchors too.
     """
     edge = F.array_repeat(F.lit(_EDGE), K - 1)
-    # texts of mostly three-byte characters are read character by character where words aren't spaced
-    tokens = F.when(
-        F.octet_length(text) >= 2 * F.char_length(text), F.regexp_extract_all(text, F.lit(_WORD_OR_CHARACTER), F.lit(0))
-    ).otherwise(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
 
     def pairs(t: Column) -> Column:
         return F.transform(F.slice(t, 1, F.size(t) - 1), lambda x, i: F.xxhash64(x, t[i + 1]))
