@@ -1,9 +1,10 @@
 """Toxicity classifier: a linear model over character n-grams scaled by naive Bayes ratios.
 
 Each n-gram's presence counts with the log of how much more often toxic documents hold
-it than others. A logistic regression then learns how far to trust each scaled n-gram.
-N-grams are hashed into a fixed number of bins, so neither memory nor the model grows
-with the vocabulary.
+it than others. A logistic regression then learns how far to trust each scaled n-gram:
+the most telling ones each by itself, all others that tell the classes apart together, so
+that rare words count too. N-grams are hashed into a fixed number of bins, so neither memory
+nor the model grows with the vocabulary.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from cinemart.llm.text import labelled_sample
 
 NGRAMS = (3, 4, 5)
 BIN_BITS = 18
+#: Chi-square from which a bin's counts count as no accident; about 1 in 600 bins reaches it by chance.
+TELLING = 10.0
 
 
 def ngram_bins(text: str | None) -> np.ndarray:
@@ -68,14 +71,20 @@ def _document_counts(sample: DataFrame) -> DataFrame:
     return counted.groupBy("bin").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
-def _fit_logistic(rows: list[np.ndarray], y: np.ndarray, ratios: np.ndarray, steps: int = 300, ridge: float = 1e-4) -> tuple[float, np.ndarray]:
-    """Weights of the scaled features by accelerated gradient descent."""
-    doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    col = np.concatenate(rows) if rows else np.empty(0, np.int64)
-    scale = ratios[col]
+def _fit_logistic(
+    rows: list[np.ndarray], shared: np.ndarray, y: np.ndarray, ratios: np.ndarray, steps: int = 300, ridge: float = 1e-4
+) -> tuple[float, np.ndarray]:
+    """Bias, and how far to trust each scaled feature and the shared one, by accelerated gradient descent.
+
+    A row lists the features that a document holds; ``shared`` has one more value for each document.
+    """
+    n = len(ratios) + 1
+    doc = np.concatenate([np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.arange(len(rows))])
+    col = np.concatenate([*rows, np.full(len(rows), n - 1)]).astype(np.int64)
+    scale = np.concatenate([ratios[col[: len(col) - len(rows)]], shared])
     share = (y.sum() + 1) / (len(y) + 2)
     bias = float(np.log(share / (1 - share)))
-    weights = np.zeros(len(ratios))
+    weights = np.zeros(n)
     if len(y) == 0 or y.min() == y.max():
         return bias, weights
     bound = np.bincount(doc, scale**2, len(y)).mean() + 1  # mean curvature is at most a quarter of this
@@ -84,50 +93,61 @@ def _fit_logistic(rows: list[np.ndarray], y: np.ndarray, ratios: np.ndarray, ste
     for step in range(steps):
         p = 1 / (1 + np.exp(-look_b - np.bincount(doc, scale * look_w[col], len(y))))
         error = p - y
-        next_w = look_w - rate * (np.bincount(col, scale * error[doc], len(ratios)) / len(y) + ridge * look_w)
+        next_w = look_w - rate * (np.bincount(col, scale * error[doc], n) / len(y) + ridge * look_w)
         next_b = look_b - rate * error.mean()
         ahead = step / (step + 3)
         look_w, look_b = next_w + ahead * (next_w - weights), next_b + ahead * (next_b - bias)
         weights, bias = next_w, next_b
-    return bias, weights * ratios
+    return bias, weights
+
+
+def _telling_bins(counts: pd.DataFrame, toxic: int, other: int, own: int) -> pd.DataFrame:
+    """The ``own`` bins that tell the classes apart best, then all others that do so beyond chance."""
+    # chi-square of a bin: squared difference of its shares, over its expected variance
+    held = (counts["toxic"] + counts["other"]) / max(toxic + other, 1)
+    apart = (counts["toxic"] / max(toxic, 1) - counts["other"] / max(other, 1)) ** 2
+    variance = held * (1 - held)
+    beyond_chance = apart * toxic * other > TELLING * (toxic + other) * variance
+    ranked = counts.assign(gain=apart / (variance + 1e-4), telling=beyond_chance)
+    ranked = ranked.sort_values(["gain", "bin"], ascending=[False, True], ignore_index=True)
+    return ranked[(ranked.index < own) | ranked["telling"]]
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000, max_features: int = 1_000
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000, own_trust: int = 1_000
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents outside the held-out fold.
 
-    The ``max_features`` bins that tell the classes apart best (by the chi-square of
-    their document counts) get a weight. Ties are broken by bin number, so refits agree.
+    The regression trusts the ``own_trust`` most telling bins each by itself, and the others
+    whose counts differ between the classes beyond chance all alike. Bins in fewer than three
+    documents have no weight. Ties are broken by bin number, so refits agree.
     """
     sample = labelled_sample(docs, labels, label, max_rows).repartition(8).cache()
     sizes = {int(r["_label"]): r["count"] for r in sample.groupBy("_label").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
-    # chi-square of a bin: squared difference of its shares, over its expected variance
-    held = (F.col("toxic") + F.col("other")) / float(max(toxic + other, 1))
-    apart = F.col("toxic") / float(max(toxic, 1)) - F.col("other") / float(max(other, 1))
-    best = (
-        _document_counts(sample)
-        .where(F.col("toxic") + F.col("other") >= 3)
-        .withColumn("gain", apart * apart / (held * (1.0 - held) + 1e-4))
-        .orderBy(F.desc("gain"), "bin")
-        .limit(max_features)
-        .toPandas()
-    )
+    counts = _document_counts(sample).where(F.col("toxic") + F.col("other") >= 3).toArrow().to_pandas()
+    best = _telling_bins(counts, toxic, other, own_trust)
     ratios = np.log((best["toxic"] + 1) / (toxic + 2)) - np.log((best["other"] + 1) / (other + 2))
     ratios = np.concatenate([[0.0], ratios.to_numpy("float64")])
     feature = np.zeros(1 << BIN_BITS, np.int32)
     feature[best["bin"].to_numpy("int64")] = np.arange(1, len(best) + 1)
     blank = ToxicityModel(0.0, feature, ratios)
 
-    @F.pandas_udf("array<int>")
-    def present(texts: pd.Series) -> pd.Series:
-        return pd.Series([blank.present(t) for t in texts], dtype=object)
+    @F.pandas_udf("own array<int>, rest double")
+    def present(texts: pd.Series) -> pd.DataFrame:
+        found = [blank.present(t) for t in texts]
+        own = pd.Series([f[f <= own_trust] for f in found], dtype=object)
+        return pd.DataFrame({"own": own, "rest": [ratios[f[f > own_trust]].sum() for f in found]})
 
-    rows = sample.select(present("text").alias("x"), "_label", F.xxhash64("text").alias("h")).toPandas().sort_values("h", kind="stable")
+    read = sample.select(present("text").alias("x"), "_label", F.xxhash64("text").alias("h")).select("x.*", "_label", "h")
+    rows = read.toPandas().sort_values("h", kind="stable")
     sample.unpersist()
-    bias, weights = _fit_logistic([np.asarray(x, np.int64) for x in rows["x"]], rows["_label"].to_numpy("float64"), ratios)
-    return ToxicityModel(bias, feature, weights)
+    rest = rows["rest"].to_numpy("float64")
+    spread = float(np.sqrt((rest**2).mean())) if rest.any() else 1.0
+    own = [np.asarray(x, np.int64) for x in rows["own"]]
+    bias, trust = _fit_logistic(own, rest / spread, rows["_label"].to_numpy("float64"), ratios[: own_trust + 1])
+    shared = np.full(max(len(ratios) - own_trust - 1, 0), trust[-1] / spread)
+    return ToxicityModel(bias, feature, ratios * np.concatenate([trust[:-1], shared]))
 
 
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:

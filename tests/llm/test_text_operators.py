@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from cinemart.llm import byte_bpe, fingerprints, language_models, quality_rules, queries, token_counts
+from cinemart.llm import byte_bpe, fingerprints, language_models, quality_rules, queries, token_counts, toxicity
 from cinemart.llm.hashing import word_hashes
 from tests.conftest import data_dir
 
@@ -67,10 +67,11 @@ def test_bpe_equals_the_library_and_round_trips():
         assert codec.decode(ids) == text.encode()
 
 
-def test_perfect_hash_has_a_slot_per_key():
-    keys = [str(i).encode() for i in range(3000)]
+@pytest.mark.parametrize("size", [1, 2, 3, 256, 1024, 3000, 4096, 65536])
+def test_perfect_hash_has_a_slot_per_key(size):
+    keys = [str(i).encode() for i in range(size)]
     table = byte_bpe.PerfectHash(keys)
-    assert sorted(table.find(k) for k in keys) == list(range(3000))
+    assert sorted(table.find(k) for k in keys) == list(range(size))
     assert table.find(b"other") == -1
 
 
@@ -126,6 +127,15 @@ def test_edited_fingerprints(spark):
     assert fingerprints.compare_with_edits(frame(spark, [None]).limit(0)).count() == 0
 
 
+def test_fingerprints_of_mixed_scripts_survive_an_edit(spark):
+    rng = random.Random(6)
+    english = " ".join(rng.choice("abcdefgh") * rng.randint(1, 4) + rng.choice("xyz") for _ in range(100))
+    chinese = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(560))
+    texts = [chinese + english, english, english + chinese, chinese, english]
+    got = by_id(fingerprints.compare_with_edits(frame(spark, texts)))
+    assert all(got[i].near_edited > 0.5 for i in (0, 2))
+
+
 def test_fingerprint_of_rows_without_or_with_equal_ids(spark):
     rows = [(None, "a b c d e f"), (1, "x y z"), (1, "x y z"), (7, None)]
     got = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -192,3 +202,28 @@ def test_held_out_accuracy(spark, query, column, least):
     assert all(0 <= r.score <= 1 for r in rows)
     held = [r for r in rows if r.held_out and r.doc_id in truth]
     assert sum(r.predicted == truth[r.doc_id] for r in held) / len(held) > least
+
+
+def test_rare_words_make_a_text_toxic(spark):
+    """400 made-up insults, each in a few texts only: far more n-grams than are trusted one by one."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(8))
+    plain, insults = [word() for _ in range(2000)], [word() for _ in range(400)]
+    text = lambda *more: " ".join(rng.sample([*rng.choices(plain, k=30), *more], 30 + len(more)))
+    docs = frame(spark, [text(insults[i % 400]) if i % 2 else text() for i in range(8000)])
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    model = toxicity.fit_toxicity_model(docs, labels)
+    odd = [insults[i] for i in range(1, 400, 2)]
+    assert sum(model.score(text(w)) > 0.5 for w in odd) > 190
+    assert sum(model.score(text()) > 0.5 for _ in range(200)) < 10
+
+
+def test_toxicity_of_odd_rows(spark):
+    docs = frame(spark, ODD_TEXTS, score=["own"] * len(ODD_TEXTS))
+    none = docs.selectExpr("doc_id", "1 AS toxic").limit(0)
+    for labels in (none, docs.selectExpr("doc_id", "1 AS toxic"), docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")):
+        model = toxicity.fit_toxicity_model(docs, labels)
+        got = by_id(toxicity.with_toxicity_score(docs, model))
+        assert len(got) == len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in got.values())
+        assert got[len(ODD_TEXTS) - 1].score == got[len(ODD_TEXTS) - 2].score
+    assert toxicity.with_toxicity_score(docs.limit(0), model).count() == 0
