@@ -145,6 +145,10 @@ class Catalogue:
     def mart(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def credits_of(self, movies: DataFrame) -> DataFrame:
+        """Credit lists of a few movies, without building the credits of all others."""
+        return marts.credit_lists(movies, self.title_crew, self.title_principals, self.name_basics)
+
 
 class StoredCatalogue:
     """Staging tables and marts as written by a refresh (``<folder>/<table>``).
@@ -171,6 +175,10 @@ class StoredCatalogue:
     def mart(self, name: str) -> DataFrame:
         return self.staging(MART_NAMES[name])
 
+    def credits_of(self, movies: DataFrame) -> DataFrame:
+        """Credit lists of a few movies."""
+        return self.mart("movie_credits").join(movies.select("tconst"), "tconst", "left_semi")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in MART_NAMES:
             return self.mart(name)

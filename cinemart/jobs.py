@@ -387,19 +387,22 @@ def filmography(spark, root, role: str = "actor", name: str | None = None):
     m2 = _cat(spark, root).movie_credits
     if name is not None:
         return search.filmography(m2, role, name)
-    # The mart feeds both the name count and the listing: build it once and
-    # cut the lineage in the shared checkpoint folder.
+    # The mart feeds both the name count and the listing: build what they read once
+    # and cut the lineage in the shared checkpoint folder.
     ensure_checkpoint_dir(spark)
-    m2 = m2.checkpoint(eager=True)
+    m2 = m2.select("tconst", "primary_title", "start_year", *search.ROLE_COLUMNS.values()).checkpoint(eager=True)
     return search.filmography(m2, role, search.most_credited_name(m2, role))
 
 
 def recommend_movies(spark, root, count: int = 10, seed: int | str | None = None, min_votes: int = 10000,
                      era: str | None = None, start_year: int | None = None, genre: str | None = None,
                      buckets=search.DEFAULT_BUCKETS):
+    """Random well-rated movies with their makers; only the picked movies' credits are put together."""
     c = _cat(spark, root)
-    return search.recommend(c.titles_enriched, c.movie_credits, count, seed, min_votes, era, start_year, genre,
-                            buckets)
+    picks = search.pick_movies(c.titles_enriched, count, seed, min_votes, era, start_year, genre, buckets)
+    ensure_checkpoint_dir(spark)
+    picks = picks.checkpoint()  # read by every input of the credits, and must not be drawn anew
+    return search.with_makers(picks, c.credits_of(picks))
 
 
 def recommendation_distribution(spark, root, min_votes: int = 10000, era: str | None = None,

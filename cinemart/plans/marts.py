@@ -92,15 +92,13 @@ def movie_role_credits(crew: DataFrame, principals: DataFrame, movie_ids: DataFr
     return directors.unionByName(tagged)
 
 
-def movie_credits(basics: DataFrame, crew: DataFrame, principals: DataFrame, names: DataFrame,
-                  ratings: DataFrame | None = None, refreshed_at: dt.datetime | None = None) -> DataFrame:
-    """One row per movie with sorted id and name lists for five roles.
+def credit_lists(movie_ids: DataFrame, crew: DataFrame, principals: DataFrame, names: DataFrame) -> DataFrame:
+    """Sorted id and name lists of five roles for the given movies that have any credit.
 
     Id lists and name lists are de-duplicated separately, so namesakes
     collapse and people without a name are left out of the name list.
     """
-    m = movies(basics)
-    credits = movie_role_credits(crew, principals, m.select("tconst"))
+    credits = movie_role_credits(crew, principals, movie_ids.select("tconst"))
     named = lookup(credits, names, "nconst", "nconst", {"primary_name": "primary_name"})
     aggs = []
     for role in ROLE_FLAGS:
@@ -108,11 +106,19 @@ def movie_credits(basics: DataFrame, crew: DataFrame, principals: DataFrame, nam
         aggs.append(F.collect_set(F.when(F.col(role), F.col("primary_name"))).alias(f"_{role}_names"))
     lists = named.groupBy("tconst").agg(*aggs)
     prefix = {"director": "directors", "actor": "actors", "dop": "dop", "editor": "editor", "composer": "composer"}
-    out = [sorted_distinct_join(F.col(f"_{role}_{kind}"), sep).alias(f"{prefix[role]}_{suffix}")
-           for role in ROLE_FLAGS
-           for kind, sep, suffix in (("ids", ",", "nconsts"), ("names", ", ", "names"))]
+    return lists.select("tconst", *(
+        sorted_distinct_join(F.col(f"_{role}_{kind}"), sep).alias(f"{prefix[role]}_{suffix}")
+        for role in ROLE_FLAGS
+        for kind, sep, suffix in (("ids", ",", "nconsts"), ("names", ", ", "names"))))
+
+
+def movie_credits(basics: DataFrame, crew: DataFrame, principals: DataFrame, names: DataFrame,
+                  ratings: DataFrame | None = None, refreshed_at: dt.datetime | None = None) -> DataFrame:
+    """One row per movie with the lists of its credits; null lists for roles without a credit."""
+    m = movies(basics)
+    lists = credit_lists(m, crew, principals, names)
     j = with_optional_ratings(m.join(lists, "tconst", "left"), ratings)
-    return j.select("tconst", "primary_title", "original_title", "start_year", *out,
+    return j.select("tconst", "primary_title", "original_title", "start_year", *lists.columns[1:],
                     "average_rating", "num_votes", _stamp(refreshed_at))
 
 

@@ -81,22 +81,21 @@ def _eligible(m1: DataFrame, min_votes: int, era: str | None, start_year: int |
     return rows
 
 
-def recommend(m1: DataFrame, m2: DataFrame, count: int = 10, seed: int | str | None = None,
-              min_votes: int = 10000, era: str | None = None, start_year: int | None = None,
-              genre: str | None = None, buckets: Sequence[str] = DEFAULT_BUCKETS) -> DataFrame:
-    """``min(count, eligible)`` random eligible movies with director and cinematographer.
-
-    The same seed picks the same movies. Credits are attached after the
-    pick, joining ``count`` rows against the credits mart.
-    """
+def pick_movies(m1: DataFrame, count: int = 10, seed: int | str | None = None, min_votes: int = 10000,
+                era: str | None = None, start_year: int | None = None, genre: str | None = None,
+                buckets: Sequence[str] = DEFAULT_BUCKETS) -> DataFrame:
+    """``min(count, eligible)`` random eligible movies; the same seed picks the same ones."""
     if count <= 0:
         raise ValueError("count must be positive")
     eligible = _eligible(m1, min_votes, era, start_year, genre).filter(
         F.col("primary_title").isNotNull() & F.col("rating_bucket").isin(list(buckets)))
-    picks = random_k(eligible.select("tconst", "primary_title", "start_year", "average_rating", "num_votes",
-                                     "genres", "rating_bucket"), count, "tconst", seed)
-    credits = m2.select("tconst", "directors_names", "dop_names")
-    j = F.broadcast(picks).join(credits, "tconst", "left")
+    return random_k(eligible.select("tconst", "primary_title", "start_year", "average_rating", "num_votes",
+                                    "genres", "rating_bucket"), count, "tconst", seed)
+
+
+def with_makers(picks: DataFrame, credits: DataFrame) -> DataFrame:
+    """Picked movies with their directors and cinematographers, empty where a movie has none."""
+    j = picks.join(credits.select("tconst", "directors_names", "dop_names"), "tconst", "left")
     return j.select(
         "tconst", F.col("primary_title").alias("title"), F.col("start_year").alias("year"),
         F.col("average_rating").alias("rating"), F.col("num_votes").alias("votes"),

@@ -5,11 +5,13 @@ import json
 
 import pytest
 
+from cinemart import jobs
+from cinemart.catalogue import Catalogue
 from cinemart.functions.cells import typed_json_object
 from cinemart.plans import diary_reports, search
 from cinemart.schemas import STAGING
 from cinemart.sources import documents
-from tests.conftest import rows
+from tests.conftest import data_dir, rows
 
 
 def diary_table(spark, data):
@@ -70,17 +72,28 @@ def test_recommend_genre_tokens_and_seed(spark):
         "tconst string, primary_title string, title_type string, start_year int, genres string, "
         "average_rating double, num_votes int, rating_bucket string, era string")
     m2 = credits_mart(spark, [("tt1", "A", 2000, "Dir", None, "Dop", None, None)])
-    music = rows(search.recommend(m1, m2, genre="music", seed=1))
+    music = rows(search.with_makers(search.pick_movies(m1, genre="music", seed=1), m2))
     assert [(r["tconst"], r["director"], r["cinematographer"]) for r in music] == [("tt1", "Dir", "Dop")]
-    assert [r["tconst"] for r in rows(search.recommend(m1, m2, genre="sci", seed=1))] == ["tt3"]
-    first = {r["tconst"] for r in rows(search.recommend(m1, m2, count=2, seed=7))}
-    again = {r["tconst"] for r in rows(search.recommend(m1, m2, count=2, seed=7))}
+    assert [r["tconst"] for r in rows(search.with_makers(search.pick_movies(m1, genre="sci", seed=1), m2))] == ["tt3"]
+    first = {r["tconst"] for r in rows(search.pick_movies(m1, count=2, seed=7))}
+    again = {r["tconst"] for r in rows(search.pick_movies(m1, count=2, seed=7))}
     assert first == again and len(first) == 2 and "tt4" not in first
     dist = {r["rating_bucket"]: r for r in rows(search.eligible_distribution(m1))}
     assert dist["poor"]["selected"] is False and dist["good"]["eligible_total"] == 4
     assert dist["good"]["selected_total"] == 3
 
 
+def test_recommended_movies_have_the_makers_of_the_credits_mart(spark):
+    root = data_dir("sf0.01")
+    picked = rows(jobs.recommend_movies(spark, root, count=40, seed=3, min_votes=0))
+    mart = {r["tconst"]: r for r in rows(Catalogue(spark, root).movie_credits)}
+    assert len(picked) == len({r["tconst"] for r in picked}) == 40 and any(r["director"] for r in picked)
+    for r in picked:
+        want = mart[r["tconst"]]
+        assert (r["title"], r["director"], r["cinematographer"]) == (
+            want["primary_title"], want["directors_names"] or "", want["dop_names"] or "")
+
+
 def test_cell_typing(spark):
     df = spark.createDataFrame([("007", "-1.5", "1e3", "TRUE", '["a"]', "[bad]", "\\N", " x ", "1" * 40)],
                                "a string, b string, c string, d string, e string, f string, g string, h string, "
