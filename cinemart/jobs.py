@@ -400,8 +400,8 @@ def recommend_movies(spark, root, count: int = 10, seed: int | str | None = None
     """Random well-rated movies with their makers; only the picked movies' credits are put together."""
     c = _cat(spark, root)
     picks = search.pick_movies(c.titles_enriched, count, seed, min_votes, era, start_year, genre, buckets)
-    ensure_checkpoint_dir(spark)
-    picks = picks.checkpoint()  # read by every input of the credits, and must not be drawn anew
+    # Every input of the credits is cut down to these ``count`` rows, which are drawn only once.
+    picks = spark.createDataFrame(picks.toArrow(), picks.schema)
     return search.with_makers(picks, c.credits_of(picks))
 
 
