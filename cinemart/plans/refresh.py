@@ -154,7 +154,15 @@ def resume_load(spark: SparkSession, table: str, raw: DataFrame, stored_path: st
     return read_snapshot(spark, out_path)
 
 
-def row_mismatches(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows of either table with no equal row in the other (all columns, nulls equal, multiset)."""
+def row_mismatches(left: DataFrame, right: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows of either table with no equal row in the other (all columns, nulls equal, multiset).
+
+    ``keys`` says by which columns to bring rows together. Tables that a load has just dealt out by
+    these keys aren't shuffled again.
+    """
     cols = left.columns
-    return left.exceptAll(right.select(*cols)).unionByName(right.select(*cols).exceptAll(left))
+    if keys:
+        left, right = left.repartition(*keys), right.repartition(*keys)
+    both = left.withColumn("_n", F.lit(1)).unionByName(right.select(*cols, F.lit(-1).alias("_n")))
+    surplus = both.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    return surplus.select(*cols, F.explode(F.sequence(F.lit(1), F.abs("_n"))).alias("_copy")).drop("_copy")
