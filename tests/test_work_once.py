@@ -19,6 +19,15 @@ def test_unequal_rows_are_found_with_one_shuffle_per_table(spark):
     assert len(re.findall(r"Exchange hashpartitioning", physical(row_mismatches(left, right, ["k"])))) == 2
 
 
+def test_each_cell_is_typed_once(spark):
+    raw = spark.createDataFrame([(1, " 7 "), (2, "\\N"), (3, " "), (4, "[1]"), (5, "[1"), (6, ".5"), (7, "TRUE"), (8, None)],
+                                "line_no long, cell string")
+    cells = exports._cells(raw, "t", "movies")
+    assert {r.line_no: r.kind for r in cells.collect()} == {1: "integer", 4: "json", 5: "text", 6: "decimal", 7: "boolean"}
+    plan = exports.field_types({"t": raw})._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("THEN integer") == 1
+
+
 def test_credits_of_long_running_series_count_the_same(spark, monkeypatch):
     credits = spark.createDataFrame(
         [("s1", "S", f"e{i // 2}", i // 4, i // 2, "p", "P", "actor", 8.0, 10) for i in range(12)]
