@@ -2,9 +2,12 @@
 
 import re
 
+import pytest
+
+from cinemart import jobs
 from cinemart.plans import exports, marts
 from cinemart.plans.refresh import row_mismatches
-from tests.conftest import rows
+from tests.conftest import data_dir, rows
 
 
 def physical(df) -> str:
@@ -39,3 +42,10 @@ def test_credits_of_long_running_series_count_the_same(spark, monkeypatch):
     assert rows(marts.series_people_rollup(credits).drop("last_refreshed_at"), ["series_tconst"]) == whole
     first = whole[0]
     assert (first["episode_count"], first["season_count"], first["total_episode_votes"]) == (6, 3, 120) and len(whole) == 3
+
+
+@pytest.mark.parametrize("name", ["top_series_people", "rollup_coverage", "recurring_people", "people_impact", "coverage_ratios"])
+def test_reports_read_stored_marts(spark, name):
+    """No join of credits with names or titles is left in the report's own plan."""
+    plan = physical(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "title_principals" not in plan and "name_basics" not in plan
