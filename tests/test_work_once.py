@@ -29,6 +29,8 @@ def test_each_cell_is_typed_once(spark):
     assert {r.line_no: r.kind for r in cells.collect()} == {1: "integer", 4: "json", 5: "text", 6: "decimal", 7: "boolean"}
     plan = exports.field_types({"t": raw})._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("THEN integer") == 1
+    # Once to find the type that a field takes, once to find the cells that don't fit it.
+    assert exports.type_conflicts({"t": raw})._jdf.queryExecution().optimizedPlan().toString().count("THEN integer") == 2
 
 
 def test_credits_of_long_running_series_count_the_same(spark, monkeypatch):
