@@ -33,6 +33,16 @@ def test_each_cell_is_typed_once(spark):
     assert exports.type_conflicts({"t": raw})._jdf.queryExecution().optimizedPlan().toString().count("THEN integer") == 2
 
 
+def test_each_cell_is_trimmed_once(spark):
+    texts = ["\u3000x\u2003", "\u3000", "é ", " é", "-", "-.5", " -7\t", ":", "/1", "9a", "~", "{}", "{", "\x7f", "true\x85", "[\n]", "1.", "\x1c\\N"]
+    raw = spark.createDataFrame(list(enumerate(texts)), "line_no long, cell string")
+    kinds = {r.line_no: r.kind for r in exports._cells(raw, "t", "movies").collect()}
+    told = {5: "decimal", 6: "integer", 11: "json", 14: "boolean", 15: "json", 16: "decimal"}
+    assert kinds == {i: told.get(i, "text") for i in range(len(texts)) if i not in (1, 17)}
+    plan = exports._cells(raw, "t", "movies")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 1
+
+
 def test_credits_of_long_running_series_count_the_same(spark, monkeypatch):
     credits = spark.createDataFrame(
         [("s1", "S", f"e{i // 2}", i // 4, i // 2, "p", "P", "actor", 8.0, 10) for i in range(12)]
