@@ -18,7 +18,7 @@ from cinemart.plans import ingest, marts
 from cinemart.plans.quality import MART_INPUTS
 from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES, RAW_INPUT, STAGING_KEYS
 from cinemart.sources.raw import read_raw_table
-from cinemart.sources.tables import current_folder, read_snapshot, table_exists, write_snapshot
+from cinemart.sources.tables import current_folder, read_snapshot, stored_bytes, table_exists, write_bucketed, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +41,17 @@ SORTED_BY = {
     "movie_matches": ["diary_id"],
 }
 
+# Tables that a refresh stores in buckets, and by what: nearly all joins of the marts are by title or
+# person. Localised titles aren't among them, as a single title can hold a large part of those.
+BUCKETED_BY = {"title_basics": "tconst", "title_ratings": "tconst", "title_crew": "tconst", "title_principals": "tconst",
+               "title_episode": "tconst", "name_basics": "nconst", "episode_credits": "person_nconst"}
 
-def _build(name: str, t: dict[str, DataFrame], m: dict[str, DataFrame], at: dt.datetime) -> DataFrame:
+#: Dumps of fewer bytes in all are stored without buckets: many small files would cost more than they save.
+BUCKETS_FROM = 64 << 20
+
+
+def _build(name: str, t: dict[str, DataFrame], m: dict[str, DataFrame], at: dt.datetime,
+           bucketed: bool = False) -> DataFrame:
     r = t.get("title_ratings")
     if name == "titles_enriched":
         return marts.titles_enriched(t["title_basics"], t["title_ratings"], at)
@@ -55,7 +64,7 @@ def _build(name: str, t: dict[str, DataFrame], m: dict[str, DataFrame], at: dt.d
         return marts.episode_credits(t["title_basics"], t["title_episode"], t["title_principals"], t["title_crew"],
                                      t["name_basics"], r, at)
     if name == "series_people_rollup":
-        return marts.series_people_rollup(m["episode_credits"], at)
+        return marts.series_people_rollup(m["episode_credits"], at, by_person=bucketed)
     if name == "episode_enriched":
         return marts.episode_enriched(t["title_basics"], t["title_episode"], t["title_akas"], r, at)
     if name == "series_akas":
@@ -77,6 +86,15 @@ def refresh_all(spark: SparkSession, raw_root: str, out_root: str, min_rows: int
     at = refreshed_at or dt.datetime.now(dt.timezone.utc)
     stored: dict[str, DataFrame] = {}
     counts: dict[str, int | None] = {}
+    inputs = [f"{raw_root.rstrip('/')}/{RAW_INPUT[table]}.parquet" for table in CATALOGUE_TABLES]
+    bucketed = sum(stored_bytes(spark, path) for path in inputs) >= BUCKETS_FROM
+
+    def store(df: DataFrame, name: str, path: str) -> DataFrame:
+        if bucketed and name in BUCKETED_BY:
+            return write_bucketed(df, path, BUCKETED_BY[name], SORTED_BY.get(name))
+        write_snapshot(df, path, SORTED_BY.get(name))
+        return read_snapshot(spark, path)
+
     for table in [*CATALOGUE_TABLES, "letterboxd_diary"]:
         if not table_exists(spark, f"{raw_root.rstrip('/')}/{RAW_INPUT[table]}.parquet"):
             log.warning("%s has not landed", table)
@@ -84,10 +102,9 @@ def refresh_all(spark: SparkSession, raw_root: str, out_root: str, min_rows: int
             continue
         raw = read_raw_table(spark, raw_root, RAW_INPUT[table])
         df = (ingest.load_film_diary(raw, loaded_at=at) if table == "letterboxd_diary"
+              else ingest.load_title_principals(raw, by_title=bucketed) if table == "title_principals"
               else ingest.CATALOGUE_LOADERS[table](raw))
-        path = f"{out_root}/{table}"
-        write_snapshot(df, path)
-        stored[table] = read_snapshot(spark, path)
+        stored[table] = store(df, table, f"{out_root}/{table}")
         counts[table] = stored[table].count()
     built: dict[str, DataFrame] = {}
     for mart in BUILD_ORDER:
@@ -98,9 +115,7 @@ def refresh_all(spark: SparkSession, raw_root: str, out_root: str, min_rows: int
         if mart in MART_AFTER and MART_AFTER[mart] not in built:
             log.warning("skipping %s: %s was not built", mart, MART_AFTER[mart])
             continue
-        path = f"{out_root}/{MART_NAMES[mart]}"
-        write_snapshot(_build(mart, stored, built, at), path, SORTED_BY[mart])
-        built[mart] = read_snapshot(spark, path)
+        built[mart] = store(_build(mart, stored, built, at, bucketed), mart, f"{out_root}/{MART_NAMES[mart]}")
         counts[MART_NAMES[mart]] = built[mart].count()
     out = spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
     status = F.when(F.col("row_count").isNull(), "missing").when(F.col("row_count") >= min_rows, "ok")

@@ -8,6 +8,7 @@ import pytest
 from cinemart import jobs
 from cinemart.plans import quality
 from cinemart.plans.refresh import refresh_all
+from cinemart.sources.tables import read_snapshot, write_bucketed
 from tests.conftest import data_dir
 
 
@@ -43,3 +44,15 @@ def test_profile_of_a_mart(spark):
     assert counts == {("row_count", None, 3), ("rated_rows", None, 2), ("rows_per_era", "old", 2), ("rows_per_era", None, 1),
                       ("rows_per_bucket", "good", 2), ("rows_per_bucket", "unrated", 1)}
     assert [(json.loads(key)["tconst"], rank) for check, key, rank in found if check == "sample"] == [("c", 1), ("a", 2), ("b", 3)]
+
+
+def test_joins_by_the_bucket_key_shuffle_nothing(spark, tmp_path):
+    """The titles and votes are made up."""
+    titles = write_bucketed(spark.createDataFrame([("a", "A"), ("b", None), (None, "C")], "k string, title string"), f"{tmp_path}/t", "k")
+    votes = write_bucketed(spark.createDataFrame([("a", 1), ("a", 2), ("c", 3)], "k string, n int"), f"{tmp_path}/v", "k", ["n"])
+    joined = titles.join(votes, "k", "left").groupBy("k", "title").agg({"n": "sum"})
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in joined.collect()} == {("a", "A", 3), ("b", None, None), (None, "C", None)}
+    # A later version doesn't change what the frame at hand reads, and is what others find.
+    write_bucketed(titles.where("k = 'a'"), f"{tmp_path}/t", "k")
+    assert (titles.count(), read_snapshot(spark, f"{tmp_path}/t").count()) == (3, 1)
