@@ -6,8 +6,9 @@ import json
 import pytest
 
 from cinemart import jobs
-from cinemart.plans import quality
+from cinemart.plans import quality, refresh
 from cinemart.plans.refresh import refresh_all
+from cinemart.schemas import CATALOGUE_TABLES, MART_NAMES
 from cinemart.sources.tables import read_snapshot, write_bucketed
 from tests.conftest import data_dir
 
@@ -46,6 +47,20 @@ def test_profile_of_a_mart(spark):
     assert [(json.loads(key)["tconst"], rank) for check, key, rank in found if check == "sample"] == [("c", 1), ("a", 2), ("b", 3)]
 
 
+def test_tables_in_buckets_hold_the_same_rows(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "BUCKETS_FROM", 0)
+    names = {t.name for t in spark.catalog.listTables()}
+    counts = refresh_all(spark, data_dir("sf0.001"), str(tmp_path), refreshed_at=dt.datetime(2020, 5, 17, 3))
+    assert {r.status for r in counts.collect()} == {"ok"}
+    for table in [*CATALOGUE_TABLES, *MART_NAMES.values()]:
+        plain, bucketed = (read_snapshot(spark, f"{folder}/{table}") for folder in (warehouse, tmp_path))
+        assert bucketed.columns == plain.columns
+        # Means depend on the order of their sums in the last digits.
+        held = [sorted(repr([f"{v:.9g}" if isinstance(v, float) else v for v in row]) for row in t.collect()) for t in (plain, bucketed)]
+        assert held[0] == held[1], table
+    assert {t.name for t in spark.catalog.listTables()} == names
+
+
 def test_joins_by_the_bucket_key_shuffle_nothing(spark, tmp_path):
     """The titles and votes are made up."""
     titles = write_bucketed(spark.createDataFrame([("a", "A"), ("b", None), (None, "C")], "k string, title string"), f"{tmp_path}/t", "k")
